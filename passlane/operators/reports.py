@@ -195,13 +195,14 @@ def redelivery_count_changes(events: DataFrame, path_col: str = "file_path",
               .agg(F.count(F.lit(1)).alias("n")))
     key = [path_col, "passer", "recipient", "team"]
     new = (counts.join(pairs.withColumnRenamed("new_delivery_id", copy_col), [path_col, copy_col])
-           .select(*key, F.col("n").alias("new_count")))
+           .select(*[F.col(c).alias(f"n_{c}") for c in key], F.col("n").alias("new_count")))
     old = (counts.join(pairs.withColumnRenamed("old_delivery_id", copy_col), [path_col, copy_col])
-           .select(*key, F.col("n").alias("old_count")))
-    cond = [new[c].eqNullSafe(old[c]) for c in key]
+           .select(*[F.col(c).alias(f"o_{c}") for c in key], F.col("n").alias("old_count")))
+    cond = [F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}")) for c in key]
     # Matched sides are null-safe equal, so coalescing picks the key of either.
     both = new.join(old, cond, "full_outer").select(
-        *[F.coalesce(new[c], old[c]).alias(c) for c in key], "old_count", "new_count")
+        *[F.coalesce(F.col(f"n_{c}"), F.col(f"o_{c}")).alias(c) for c in key],
+        "old_count", "new_count")
     changed = both.where(~F.col("old_count").eqNullSafe(F.col("new_count")))
     return (changed.join(pairs, path_col)
             .select(match_id_from_path(path_col).alias("match_id"), "passer", "recipient", "team",

@@ -1,0 +1,4 @@
+-- Catalogue entries of every match whose events file landed.
+SELECT * FROM match_catalogue_upsert
+WHERE match_id IN (SELECT TRY_CAST(replace(list_extract(string_split(file_path, '/'), -1), '.json', '') AS BIGINT)
+                   FROM raw_events)

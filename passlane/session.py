@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. AQE re-plans joins and partition counts from
 # runtime sizes; UTC keeps TIMESTAMP_NTZ arithmetic free of zone shifts.
@@ -60,3 +61,30 @@ def default_warehouse(spark: SparkSession, tables_dir: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/passlane_{digest}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and return a DataFrame reading it.
+
+    This cuts lineage like a reliable checkpoint, but computes ``df`` a single
+    time (``Dataset.checkpoint`` runs its input twice unless it is cached) and
+    stores it as columnar Parquet. The folder is the shared one named by
+    ``spark.checkpoint.dir``, so the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def partitions_for(df: DataFrame, rows_per_partition: int = 2_000_000) -> int:
+    """Partition count for a loop's working set: one per ``rows_per_partition``
+    rows, at most ``spark.sql.shuffle.partitions``.
+
+    Iterative jobs keep their state partitioned by key across rounds; sizing
+    it from the data keeps a small graph in a few tasks and spreads a large
+    one over the whole cluster.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    return max(1, min(limit, -(-rows // rows_per_partition)))
