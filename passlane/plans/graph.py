@@ -15,14 +15,14 @@ from passlane.operators import graph as G
 from passlane.operators import ranking, reports
 from passlane.operators.betweenness import betweenness
 from passlane.operators.pagerank import pagerank
-from passlane.plans.silver import silver as _silver
+from passlane.plans.silver import shared_silver
 from passlane.session import materialize
 from passlane.sources import tables
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written once for the graph jobs, which read it several times."""
-    return materialize(_silver(spark, tables_dir), "silver")
+    return shared_silver(spark, tables_dir)
 
 
 def endpoints(silver_rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passlane.operators import keys, passes, reports
 from passlane.schemas import GOLD_KEY
+from passlane.session import materialize
 from passlane.sinks import files as file_sinks
 from passlane.sources import files as file_sources
 from passlane.sources import tables
@@ -24,6 +25,15 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_from_events(tables.raw_events(spark, tables_dir))
 
 
+def shared_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver written once to the checkpoint folder, for jobs that read it several times.
+
+    Without it every branch of a plan would re-derive silver from the raw
+    events (Spark does not reuse work across separate reads of a source).
+    """
+    return materialize(silver(spark, tables_dir), "silver")
+
+
 def silver_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed passes per match, passer, recipient and team over the current event files."""
     return silver(spark, tables_dir)
@@ -47,7 +57,7 @@ def silver_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows a gold load cannot accept, with the reason."""
-    _, quarantined = keys.split_valid(silver(spark, tables_dir), GOLD_KEY)
+    _, quarantined = keys.split_valid(shared_silver(spark, tables_dir), GOLD_KEY)
     return quarantined
 
 
@@ -72,7 +82,7 @@ def redelivery_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players, distinct links and total completed passes of each match's network."""
-    return reports.match_network_summary(silver(spark, tables_dir))
+    return reports.match_network_summary(shared_silver(spark, tables_dir))
 
 
 def player_pass_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
