@@ -1,0 +1,184 @@
+"""Weakly connected components, and scoring of small components in one task each.
+
+PageRank and betweenness never cross a weakly connected component, so a
+graph can be scored component by component. Components up to a size bound
+are scored inside a single task each (``applyInPandas`` grouped by
+component, numpy for PageRank, Brandes' algorithm for betweenness); this
+replaces tens of small Spark jobs by one. Larger components go through the
+distributed, level-synchronous algorithms, so no component of any size is
+ever gathered into one task beyond the bound.
+
+Components come from min-label propagation over the undirected edges: every
+round each vertex takes the smallest label among itself and its
+neighbours, until no label changes (as many rounds as the component
+diameter). The state is written to the checkpoint folder every round.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from passlane.session import materialize
+
+# A component is scored in one task when it has at most this many vertices
+# and edge pairs; Brandes costs vertices x edges, so both are bounded.
+LOCAL_MAX_VERTICES = 5_000
+LOCAL_MAX_EDGES = 50_000
+
+
+def weak_components(vertices: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
+    """``(group..., id, component)``: the least vertex id reachable ignoring direction."""
+    links = edges.where(F.col("src") != F.col("dst")).select(*group, "src", "dst")
+    und = materialize(links.select(*group, F.col("src").alias("a"), F.col("dst").alias("b"))
+                      .union(links.select(*group, F.col("dst").alias("a"), F.col("src").alias("b")))
+                      .distinct(), "undirected")
+    labels = materialize(vertices.select(*group, "id", F.col("id").alias("component")), "labels")
+    while True:
+        offers = (labels.withColumnRenamed("id", "a").join(und, [*group, "a"])
+                  .groupBy(*group, F.col("b").alias("id")).agg(F.min("component").alias("_offer")))
+        nxt = materialize(
+            labels.join(offers, [*group, "id"], "left")
+            .select(*group, "id",
+                    F.least("component", F.coalesce("_offer", "component")).alias("component"),
+                    (F.coalesce(F.col("_offer") < F.col("component"), F.lit(False))).alias("_moved")),
+            "labels")
+        if nxt.where("_moved").isEmpty():
+            return nxt.drop("_moved")
+        labels = nxt.drop("_moved")
+
+
+def split_components(vertices: DataFrame, edges: DataFrame, group: list[str],
+                     max_vertices: int = LOCAL_MAX_VERTICES, max_edges: int = LOCAL_MAX_EDGES):
+    """Tag vertices and edges with their component and whether it is scored locally.
+
+    Returns ``(vertices, edges)`` with ``component`` and ``local`` columns.
+    """
+    comps = weak_components(vertices, edges, group)
+    tagged_edges = edges.join(comps.select(*group, F.col("id").alias("src"), "component"),
+                              [*group, "src"])
+    v_sizes = comps.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("_nv"))
+    e_sizes = (tagged_edges.select(*group, "component", "src", "dst").distinct()
+               .groupBy(*group, "component").agg(F.count(F.lit(1)).alias("_ne")))
+    sizes = materialize(
+        v_sizes.join(e_sizes, [*group, "component"], "left")
+        .select(*group, "component",
+                ((F.col("_nv") <= max_vertices)
+                 & (F.coalesce(F.col("_ne"), F.lit(0)) <= max_edges)).alias("local")),
+        "component_sizes")
+    return (comps.join(sizes, [*group, "component"]),
+            tagged_edges.join(sizes, [*group, "component"]))
+
+
+def _component_rows(vertices: DataFrame, edges: DataFrame, group: list[str],
+                    weight: str | None) -> DataFrame:
+    """Vertices and edges of local components as one table, ready for grouping."""
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    v = vertices.select(*group, "component", F.lit("v").alias("kind"), "id",
+                        F.lit(None).cast("string").alias("src"),
+                        F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("w"))
+    e = edges.select(*group, "component", F.lit("e").alias("kind"),
+                     F.lit(None).cast("string").alias("id"), "src", "dst", w.alias("w"))
+    return v.unionByName(e)
+
+
+def _out_schema(vertices: DataFrame, group: list[str], score: str) -> T.StructType:
+    fields = [vertices.schema[c] for c in group]
+    return T.StructType(fields + [T.StructField("id", T.StringType()),
+                                  T.StructField(score, T.DoubleType())])
+
+
+def local_pagerank(vertices: DataFrame, edges: DataFrame, group: list[str], weight: str | None,
+                   damping: float, max_iterations: int) -> DataFrame:
+    """PageRank of every local component, each inside one task."""
+    schema = _out_schema(vertices, group, "pagerank_score")
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        verts = pdf.loc[pdf["kind"] == "v", "id"].tolist()
+        index = {v: i for i, v in enumerate(verts)}
+        rank = pagerank_arrays(verts, index, pdf[pdf["kind"] == "e"], damping, max_iterations)
+        out = pd.DataFrame({c: pdf[c].iloc[0] for c in group}, index=range(len(verts)))
+        out["id"] = verts
+        out["pagerank_score"] = rank
+        return out[[f.name for f in schema.fields]]
+
+    rows = _component_rows(vertices, edges, group, weight)
+    return rows.groupBy(*group, "component").applyInPandas(score, schema)
+
+
+def pagerank_arrays(verts, index, edges: pd.DataFrame, damping: float, max_iterations: int):
+    """The PageRank recurrence on one component's arrays."""
+    n = len(verts)
+    rank = np.full(n, 1.0 - damping)
+    known = edges["src"].isin(index) & edges["dst"].isin(index)
+    e = edges[known].groupby(["src", "dst"], as_index=False)["w"].sum()
+    e = e[e["w"] > 0]
+    if e.empty:
+        return rank
+    src = e["src"].map(index).to_numpy()
+    dst = e["dst"].map(index).to_numpy()
+    w = e["w"].to_numpy()
+    p = w / np.bincount(src, weights=w, minlength=n)[src]
+    for _ in range(max_iterations - 1):
+        rank = (1.0 - damping) + damping * np.bincount(dst, weights=rank[src] * p, minlength=n)
+    return rank
+
+
+def local_betweenness(vertices: DataFrame, edges: DataFrame, group: list[str],
+                      collapse_parallel: bool, multiplicity: str | None) -> DataFrame:
+    """Betweenness of every local component, each inside one task."""
+    schema = _out_schema(vertices, group, "betweenness_score")
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        verts = pdf.loc[pdf["kind"] == "v", "id"].tolist()
+        e = pdf[pdf["kind"] == "e"]
+        e = e[e["src"].isin(verts) & e["dst"].isin(verts)]
+        scores = brandes(verts, zip(e["src"], e["dst"], e["w"]), collapse_parallel)
+        out = pd.DataFrame({c: pdf[c].iloc[0] for c in group}, index=range(len(verts)))
+        out["id"] = verts
+        out["betweenness_score"] = [scores[v] for v in verts]
+        return out[[f.name for f in schema.fields]]
+
+    rows = _component_rows(vertices, edges, group, multiplicity)
+    return rows.groupBy(*group, "component").applyInPandas(score, schema)
+
+
+def brandes(verts, edges, collapse_parallel: bool = False) -> dict:
+    """Brandes' algorithm on one component; ``edges`` yields ``(src, dst, multiplicity)``."""
+    m: dict = defaultdict(float)
+    for u, v, x in edges:
+        if u != v and x > 0:
+            m[(u, v)] = 1.0 if collapse_parallel else m[(u, v)] + x
+    succ = defaultdict(list)
+    for (u, v), x in m.items():
+        succ[u].append((v, x))
+    score = dict.fromkeys(verts, 0.0)
+    for s in verts:
+        dist = {s: 0}
+        sigma = defaultdict(float)
+        sigma[s] = 1.0
+        preds = defaultdict(list)
+        order = []
+        queue = deque([s])
+        while queue:
+            u = queue.popleft()
+            order.append(u)
+            for v, x in succ[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    queue.append(v)
+                if dist[v] == dist[u] + 1:
+                    sigma[v] += sigma[u] * x
+                    preds[v].append((u, x))
+        delta = defaultdict(float)
+        for v in reversed(order):
+            for u, x in preds[v]:
+                delta[u] += x * sigma[u] / sigma[v] * (1.0 + delta[v])
+            if v != s:
+                score[v] += delta[v]
+    return score

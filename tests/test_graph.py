@@ -73,17 +73,20 @@ def test_small_graphs(spark, edges, verts, expected_pr, expected_bc):
         assert bc[x] == pytest.approx(b, abs=1e-9)
 
 
+@pytest.mark.parametrize("local_max", [0, 5_000])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_multigraphs_match_reference(spark, seed):
+def test_random_multigraphs_match_reference(spark, seed, local_max):
+    """Both paths, distributed (bound 0) and one task per component, match the definitions."""
     rnd = random.Random(seed)
     names = [f"p{i}" for i in range(14)]
     edges = [(rnd.choice(names), rnd.choice(names), float(rnd.randint(1, 5))) for _ in range(40)]
     verts = sorted({x for e in edges for x in e[:2]} | {"lonely"})
     v, e = _graph_df(spark, edges, verts)
-    pr = {r.id: r.pagerank_score for r in pagerank(v, e).collect()}
+    pr = {r.id: r.pagerank_score for r in pagerank(v, e, local_max_vertices=local_max).collect()}
     want_pr = ref.pagerank(verts, edges)
     for collapse in (False, True):
-        bc = {r.id: r.betweenness_score for r in betweenness(v, e, collapse_parallel=collapse).collect()}
+        bc = {r.id: r.betweenness_score for r in betweenness(
+            v, e, collapse_parallel=collapse, local_max_vertices=local_max).collect()}
         want_bc = ref.betweenness(verts, [x[:2] for x in edges], collapse)
         for x in verts:
             assert bc[x] == pytest.approx(want_bc[x], rel=1e-9, abs=1e-9)
@@ -91,7 +94,24 @@ def test_random_multigraphs_match_reference(spark, seed):
         assert pr[x] == pytest.approx(want_pr[x], rel=1e-9)
 
 
-def test_grouped_scores_equal_separate_runs(spark):
+def test_mixed_component_sizes(spark):
+    """A component over the local bound goes the distributed way; the rest stay local."""
+    rnd = random.Random(5)
+    big = [(f"b{rnd.randint(0, 9)}", f"b{rnd.randint(0, 9)}", 1.0) for _ in range(30)]
+    small = [("s1", "s2", 2.0), ("s2", "s3", 1.0)]
+    edges = big + small
+    verts = sorted({x for e in edges for x in e[:2]})
+    v, e = _graph_df(spark, edges, verts)
+    pr = {r.id: r.pagerank_score for r in pagerank(v, e, local_max_vertices=5).collect()}
+    bc = {r.id: r.betweenness_score for r in betweenness(v, e, local_max_vertices=5).collect()}
+    want_pr, want_bc = ref.pagerank(verts, edges), ref.betweenness(verts, [x[:2] for x in edges])
+    for x in verts:
+        assert pr[x] == pytest.approx(want_pr[x], rel=1e-9)
+        assert bc[x] == pytest.approx(want_bc[x], rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("local_max", [0, 5_000])
+def test_grouped_scores_equal_separate_runs(spark, local_max):
     edges = [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 1.0), ("A", "C", 1.0)]
     v, e = _graph_df(spark, edges, "ABC")
     single_pr = {r.id: r.pagerank_score for r in pagerank(v, e).collect()}
@@ -99,8 +119,10 @@ def test_grouped_scores_equal_separate_runs(spark):
     from pyspark.sql import functions as F
     gv = v.withColumn("g", F.lit("x")).unionByName(v.withColumn("g", F.lit("y")))
     ge = e.withColumn("g", F.lit("x")).unionByName(e.limit(1).withColumn("g", F.lit("y")))
-    grouped_pr = {(r.g, r.id): r.pagerank_score for r in pagerank(gv, ge, group=["g"]).collect()}
-    grouped_bc = {(r.g, r.id): r.betweenness_score for r in betweenness(gv, ge, group=["g"]).collect()}
+    grouped_pr = {(r.g, r.id): r.pagerank_score
+                  for r in pagerank(gv, ge, group=["g"], local_max_vertices=local_max).collect()}
+    grouped_bc = {(r.g, r.id): r.betweenness_score
+                  for r in betweenness(gv, ge, group=["g"], local_max_vertices=local_max).collect()}
     for x in "ABC":
         assert grouped_pr[("x", x)] == pytest.approx(single_pr[x], rel=1e-12)
         assert grouped_bc[("x", x)] == pytest.approx(single_bc[x], abs=1e-12)
