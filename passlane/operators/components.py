@@ -16,10 +16,12 @@ diameter). The state is written to the checkpoint folder every round.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict, deque
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,3 +184,8 @@ def brandes(verts, edges, collapse_parallel: bool = False) -> dict:
             if v != s:
                 score[v] += delta[v]
     return score
+
+
+# Tasks run this module's functions; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
