@@ -32,6 +32,10 @@ from passlane.session import materialize
 # and edge pairs; Brandes costs vertices x edges, so both are bounded.
 LOCAL_MAX_VERTICES = 5_000
 LOCAL_MAX_EDGES = 50_000
+# A whole group (or the whole graph) skips the component search and is
+# scored in one task when vertices x edge pairs stays under this bound
+# (about ten seconds of Brandes in the worst, fully connected case).
+LOCAL_MAX_GROUP_COST = 100_000_000
 
 
 def weak_components(vertices: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
@@ -56,11 +60,46 @@ def weak_components(vertices: DataFrame, edges: DataFrame, group: list[str]) ->
 
 
 def split_components(vertices: DataFrame, edges: DataFrame, group: list[str],
-                     max_vertices: int = LOCAL_MAX_VERTICES, max_edges: int = LOCAL_MAX_EDGES):
+                     max_vertices: int = LOCAL_MAX_VERTICES, max_edges: int = LOCAL_MAX_EDGES,
+                     max_group_cost: int = LOCAL_MAX_GROUP_COST):
     """Tag vertices and edges with their component and whether it is scored locally.
 
     Returns ``(vertices, edges)`` with ``component`` and ``local`` columns.
+    A group whose vertex count times edge-pair count is at most
+    ``max_group_cost`` is kept whole (one local unit, component ``""``);
+    the other groups are split into weakly connected components.
     """
+    pairs = edges.select(*group, "src", "dst").distinct()
+    nv = vertices.groupBy(*group).agg(F.count(F.lit(1)).alias("_nv"))
+    ne = pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("_ne"))
+    if not group:
+        n_vertices = nv.first()["_nv"]
+        n_pairs = ne.first()["_ne"]
+        if n_vertices * n_pairs <= max_group_cost:
+            return _whole(vertices, edges)
+        return _by_component(vertices, edges, group, max_vertices, max_edges)
+    sizes = materialize(nv.join(ne, group, "left").select(
+        *group, (F.col("_nv") * F.coalesce(F.col("_ne"), F.lit(0)) <= max_group_cost)
+        .alias("_small")), "group_sizes")
+    small = sizes.where("_small").select(*group)
+    large = sizes.where(~F.col("_small")).select(*group)
+    whole_v, whole_e = _whole(vertices.join(small, group, "left_semi"),
+                              edges.join(small, group, "left_semi"))
+    if large.isEmpty():
+        return whole_v, whole_e
+    split_v, split_e = _by_component(vertices.join(large, group, "left_semi"),
+                                     edges.join(large, group, "left_semi"), group,
+                                     max_vertices, max_edges)
+    return whole_v.unionByName(split_v), whole_e.unionByName(split_e)
+
+
+def _whole(vertices: DataFrame, edges: DataFrame):
+    tag = [F.lit("").alias("component"), F.lit(True).alias("local")]
+    return vertices.select("*", *tag), edges.select("*", *tag)
+
+
+def _by_component(vertices: DataFrame, edges: DataFrame, group: list[str],
+                  max_vertices: int, max_edges: int):
     comps = weak_components(vertices, edges, group)
     tagged_edges = edges.join(comps.select(*group, F.col("id").alias("src"), "component"),
                               [*group, "src"])
