@@ -100,3 +100,37 @@ def file_match_ids(events: DataFrame, path_col: str = "file_path",
     """One row per distinct landed file with its text match id."""
     return (events.select(path_col).distinct()
             .select(path_col, match_id_from_path(path_col, extension).alias("match_id")))
+
+
+def pass_completion(events: DataFrame, path_col: str = "file_path",
+                    copy_col: str = "delivery_id") -> DataFrame:
+    """Per passer and team: passes attempted, completed and the completion rate.
+
+    Attempts are events of type exactly ``Pass`` in each file's newest copy;
+    completed ones have a null outcome. Null names form their own groups.
+    """
+    attempts = filter_event_type(events).select(
+        path_col, copy_col, F.col("player.name").alias("passer"), F.col("team.name").alias("team"),
+        F.col("pass.outcome").isNull().alias("_done"))
+    current = attempts.join(latest_copies(events, path_col, copy_col), [path_col, copy_col],
+                            "left_semi")
+    return (current.groupBy("passer", "team")
+            .agg(F.count(F.lit(1)).alias("attempted"), F.count_if("_done").alias("completed"))
+            .withColumn("completion_rate", F.col("completed") / F.col("attempted")))
+
+
+def pass_length_profile(events: DataFrame, path_col: str = "file_path",
+                        copy_col: str = "delivery_id", extension: str = ".json") -> DataFrame:
+    """Per match and passer: completed passes, their mean and longest length.
+
+    Lengths are the feed's ``pass.length``; passes without one count but do
+    not enter the mean or the maximum.
+    """
+    done = completed_passes(events).select(
+        path_col, copy_col, F.col("player.name").alias("passer"),
+        F.col("pass.length").alias("length"))
+    current = done.join(latest_copies(events, path_col, copy_col), [path_col, copy_col],
+                        "left_semi")
+    return (current.groupBy(match_id_from_path(path_col, extension).alias("match_id"), "passer")
+            .agg(F.count(F.lit(1)).alias("passes"), F.avg("length").alias("mean_length"),
+                 F.max("length").alias("max_length")))

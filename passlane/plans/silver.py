@@ -89,3 +89,13 @@ def player_pass_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes made and received and distinct partners of every player."""
     return reports.player_pass_profile(silver(spark, tables_dir))
 
+
+
+def pass_completion_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passes attempted and completed, and the completion rate, per passer and team."""
+    return passes.pass_completion(tables.raw_events(spark, tables_dir))
+
+
+def pass_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed passes with their mean and longest length, per match and passer."""
+    return passes.pass_length_profile(tables.raw_events(spark, tables_dir))

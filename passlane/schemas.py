@@ -22,6 +22,7 @@ EVENT_PARQUET = T.StructType([
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
         T.StructField("recipient", ID_NAME),
+        T.StructField("length", T.DoubleType()),
         T.StructField("outcome", NAMED),
     ])),
 ])
@@ -35,6 +36,7 @@ EVENT_JSON = T.StructType([
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
         T.StructField("recipient", ID_NAME),
+        T.StructField("length", T.DoubleType()),
         T.StructField("outcome", T.StringType()),
     ])),
 ])
