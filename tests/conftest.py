@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from passlane.session import build_session
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-
-
-def tables_dir(name: str) -> str:
-    """Folder of one test-table set (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    return str(DATA_ROOT / name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
