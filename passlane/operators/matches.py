@@ -158,3 +158,16 @@ def match_counts(matches: DataFrame) -> DataFrame:
 
 def catalogue_columns(df: DataFrame) -> DataFrame:
     return df.select(*CATALOGUE_FIELDS)
+
+
+def union_seasons(*season_lists: DataFrame) -> DataFrame:
+    """Concatenate several seasons' match lists, keeping every record (repeats too).
+
+    Columns are matched by name; a column missing from one list is null there.
+    """
+    if not season_lists:
+        raise ValueError("no season match list given")
+    out = season_lists[0]
+    for other in season_lists[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out

@@ -78,3 +78,8 @@ def test_select_matches_orders_and_limits(records):
     assert [(r.position, r.match_id) for r in out] == [(1, 101)]
     out = M.select_matches(records, 1, 2).collect()
     assert [(r.position, r.match_id) for r in out] == [(1, 101), (2, 102)]
+
+
+def test_union_seasons_keeps_repeats(spark, records):
+    both = M.union_seasons(records, records.limit(1))
+    assert both.count() == records.count() + 1

@@ -166,3 +166,15 @@ def test_merges_keep_team_and_replace_weight(spark):
                                "src string, dst string, match_id string, weight long")
     assert_same_rows(G.merge_edges(e1, e2).collect(),
                      [("A", "B", "1", 5), ("A", "C", "1", 1), ("B", "C", "1", 1)])
+
+
+def test_subgraph_by_team_and_match(spark):
+    verts = spark.createDataFrame([("A", "Red"), ("B", "Red"), ("C", "Blue")], "id string, team string")
+    edges = spark.createDataFrame([("A", "B", "1", 1), ("B", "C", "1", 1), ("A", "B", "2", 3)],
+                                  "src string, dst string, match_id string, weight long")
+    v, e = G.subgraph(verts, edges, team="Red")
+    assert sorted(r.id for r in v.collect()) == ["A", "B"]
+    assert sorted((r.match_id, r.weight) for r in e.collect()) == [("1", 1), ("2", 3)]
+    v, e = G.subgraph(verts, edges, match_ids=["1"])
+    assert sorted(r.id for r in v.collect()) == ["A", "B", "C"]
+    assert e.count() == 2
