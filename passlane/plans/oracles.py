@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the landed tables.
+"""SQL statements of the jobs' results, in DuckDB's dialect, over the landed tables.
 
 Each ``sql/<job>.sql`` states what the job returns in plain SQL, written
 from the definitions rather than from the Spark plans (PageRank as a sum of
@@ -67,5 +67,5 @@ def oracle_names() -> list[str]:
 
 
 def oracle_queries() -> dict[str, str]:
-    """SQL for every job that has a reference query."""
+    """SQL for every job whose result has a SQL statement."""
     return {name: oracle_sql(name) for name in oracle_names()}

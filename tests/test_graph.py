@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-import graph_reference as ref
+import graph_definitions as ref
 from compare import assert_same_rows
 from events import golden_events
 from passlane.operators import graph as G
@@ -75,7 +75,7 @@ def test_small_graphs(spark, edges, verts, expected_pr, expected_bc):
 
 @pytest.mark.parametrize("local_max", [0, 5_000, -1])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_multigraphs_match_reference(spark, seed, local_max):
+def test_random_multigraphs_match_definitions(spark, seed, local_max):
     """All paths match the definitions: distributed (bound 0), one task per
     component (no whole-graph shortcut, marked -1) and the whole graph in one task."""
     bounds = ({"local_max_vertices": 5_000, "local_max_group_cost": 0} if local_max < 0
