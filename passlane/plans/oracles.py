@@ -1,6 +1,6 @@
 """SQL statements of the jobs' results, in DuckDB's dialect, over the landed tables.
 
-Each ``sql/<job>.sql`` states what the job returns in plain SQL, written
+Each ``<job>.sql`` beside the job modules states what the job returns in plain SQL, written
 from the definitions rather than from the Spark plans (PageRank as a sum of
 per-round increments, betweenness by counting shortest walks). The tests
 compare every job with its SQL on small tables. A file may refer to the
@@ -15,7 +15,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 # Jobs whose results other SQL files refer to by name.
 SHARED = [
