@@ -134,3 +134,25 @@ def pass_length_profile(events: DataFrame, path_col: str = "file_path",
     return (current.groupBy(match_id_from_path(path_col, extension).alias("match_id"), "passer")
             .agg(F.count(F.lit(1)).alias("passes"), F.avg("length").alias("mean_length"),
                  F.max("length").alias("max_length")))
+
+
+def possession_chains(events: DataFrame, path_col: str = "file_path",
+                      copy_col: str = "delivery_id", extension: str = ".json") -> DataFrame:
+    """Per match and team: how completed passes string together within possessions.
+
+    A chain is the completed passes of one possession sequence (the feed's
+    ``possession`` number) by one team. ``possessions`` counts chains with at
+    least one completed pass; ``passes`` their total; ``longest_chain`` the
+    most passes in one chain; ``mean_chain`` the average. Two aggregates:
+    per chain (partial on the map side), then per match and team.
+    """
+    done = completed_passes(events).select(
+        path_col, copy_col, "possession", F.col("team.name").alias("team"))
+    current = done.join(latest_copies(events, path_col, copy_col), [path_col, copy_col],
+                        "left_semi")
+    chains = (current.groupBy(match_id_from_path(path_col, extension).alias("match_id"), "team",
+                              "possession")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return chains.groupBy("match_id", "team").agg(
+        F.count(F.lit(1)).alias("possessions"), F.sum("_n").alias("passes"),
+        F.max("_n").alias("longest_chain"), F.avg("_n").alias("mean_chain"))

@@ -99,3 +99,8 @@ def pass_completion_by_player(spark: SparkSession, tables_dir: str) -> DataFrame
 def pass_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed passes with their mean and longest length, per match and passer."""
     return passes.pass_length_profile(tables.raw_events(spark, tables_dir))
+
+
+def possession_pass_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possessions with completed passes, and chain lengths, per match and team."""
+    return passes.possession_chains(tables.raw_events(spark, tables_dir))

@@ -18,6 +18,7 @@ EVENT_PARQUET = T.StructType([
     T.StructField("event_id", T.StringType()),
     T.StructField("type", T.StructType([T.StructField("id", T.IntegerType()),
                                         T.StructField("name", T.StringType())])),
+    T.StructField("possession", T.IntegerType()),
     T.StructField("team", ID_NAME),
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
@@ -32,6 +33,7 @@ EVENT_JSON = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("type", T.StructType([T.StructField("id", T.IntegerType()),
                                         T.StructField("name", T.StringType())])),
+    T.StructField("possession", T.IntegerType()),
     T.StructField("team", ID_NAME),
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
