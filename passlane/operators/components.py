@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from passlane.session import materialize
+from passlane.session import materialize, partitions_for
 
 # A component is scored in one task when it has at most this many vertices
 # and edge pairs; Brandes costs vertices x edges, so both are bounded.
@@ -44,6 +44,8 @@ def weak_components(vertices: DataFrame, edges: DataFrame, group: list[str]) ->
     und = materialize(links.select(*group, F.col("src").alias("a"), F.col("dst").alias("b"))
                       .union(links.select(*group, F.col("dst").alias("a"), F.col("src").alias("b")))
                       .distinct(), "undirected")
+    # Kept hash-partitioned on the joining vertex, so rounds shuffle labels, not edges.
+    und = und.repartition(partitions_for(und), *group, "a").persist()
     labels = materialize(vertices.select(*group, "id", F.col("id").alias("component")), "labels")
     while True:
         offers = (labels.withColumnRenamed("id", "a").join(und, [*group, "a"])
@@ -55,6 +57,7 @@ def weak_components(vertices: DataFrame, edges: DataFrame, group: list[str]) ->
                     (F.coalesce(F.col("_offer") < F.col("component"), F.lit(False))).alias("_moved")),
             "labels")
         if nxt.where("_moved").isEmpty():
+            und.unpersist()
             return nxt.drop("_moved")
         labels = nxt.drop("_moved")
 
