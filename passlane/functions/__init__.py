@@ -5,7 +5,6 @@ from passlane.functions.columns import (
     any_null,
     completed_pass,
     match_id_from_path,
-    nulls_last_key,
     round_half_even,
     same_row,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "any_null",
     "completed_pass",
     "match_id_from_path",
-    "nulls_last_key",
     "round_half_even",
     "same_row",
 ]

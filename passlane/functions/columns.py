@@ -54,12 +54,6 @@ def same_row(left: list[Column], right: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [lc.eqNullSafe(rc) for lc, rc in zip(left, right)])
 
 
-def nulls_last_key(c: str | Column) -> Column:
-    """A struct that orders values ascending with nulls after every value."""
-    c = _col(c)
-    return F.struct(c.isNull().alias("is_null"), c.alias("value"))
-
-
 def round_half_even(c: str | Column, digits: int = 3) -> Column:
     """Round to ``digits`` decimals, ties to even."""
     return F.bround(_col(c), digits)

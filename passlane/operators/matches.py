@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from passlane.schemas import CATALOGUE_FIELDS, MANAGERS
+from passlane.schemas import MANAGERS
 
 
 def _managers(side: str):
@@ -156,10 +156,6 @@ def match_counts(matches: DataFrame) -> DataFrame:
             .where(F.col("_gid").isin(0, 3)).drop("_gid"))
 
 
-def catalogue_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CATALOGUE_FIELDS)
-
-
 def union_seasons(*season_lists: DataFrame) -> DataFrame:
     """Concatenate several seasons' match lists, keeping every record (repeats too).
 
