@@ -64,3 +64,40 @@ def test_latest_per_key_takes_greatest_order(spark):
     df = spark.createDataFrame([(1, 1, "old"), (1, 3, None), (2, 2, "x")], "k int, d int, v string")
     out = upserts.latest_per_key(df, ["k"], "d", ["v"]).collect()
     assert sorted((r.k, r.d, r.v) for r in out) == [(1, 3, None), (2, 2, "x")]
+
+
+def test_full_refresh_publishes_together_and_is_idempotent(spark, tmp_path):
+    from testdata import tables_dir
+
+    from passlane.plans import refresh
+
+    wh = str(tmp_path / "wh")
+    first = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
+    assert {"silver", "gold", "gold_quarantine", "catalogue", "graph_vertices", "graph_edges",
+            "player_scores"} <= set(first.published)
+    assert first.event_files > 0
+    gold_1 = spark.read.parquet(first.published["gold"]).collect()
+    second = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
+    assert second.gold_stats["inserted"] == 0 and second.gold_stats["modified"] == 0
+    assert second.catalogue_stats["inserted"] == 0 and second.catalogue_stats["modified"] == 0
+    assert_same_rows(spark.read.parquet(second.published["gold"]).collect(), gold_1)
+
+
+def test_failed_branch_publishes_nothing(spark, tmp_path, monkeypatch):
+    from testdata import tables_dir
+
+    from passlane.plans import refresh
+    from passlane.sinks.snapshots import Warehouse
+
+    wh = str(tmp_path / "wh")
+    first = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
+
+    def broken(_silver):
+        raise RuntimeError("scoring failed")
+
+    monkeypatch.setattr(refresh, "centrality", broken)
+    with pytest.raises(RuntimeError):
+        refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
+    current = Warehouse(spark, wh)
+    for table in ("gold", "catalogue", "silver"):
+        assert current.current_path(table) == first.published[table]
