@@ -81,17 +81,22 @@ def landed_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("match_id").isNotNull()))
 
 
+def listed_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable match id of the landed match lists, repeats included, as a lookup list."""
+    return M.valid_matches(tables.raw_matches(spark, tables_dir)).select("match_id")
+
+
 def matches_by_id(spark: SparkSession, tables_dir: str,
                   ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Catalogue entries for a list of match ids.
 
-    ``ids`` is a list or a one-column DataFrame of ids; by default the ids
-    of every match whose events file landed. A DataFrame is applied as a
+    ``ids`` is a list or a one-column DataFrame of ids; by default every
+    usable id of the landed match lists. A DataFrame is applied as a
     semi-join, so the list can be as long as the catalogue.
     """
     cat = catalogue(spark, tables_dir)
     if ids is None:
-        ids = landed_match_ids(spark, tables_dir)
+        ids = listed_match_ids(spark, tables_dir)
     if isinstance(ids, DataFrame):
         return cat.join(ids.select(F.col(ids.columns[0]).cast("bigint").alias("match_id")),
                         "match_id", "left_semi")

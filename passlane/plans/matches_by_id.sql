@@ -1,4 +1,3 @@
--- Catalogue entries of every match whose events file landed.
+-- Catalogue entries for every usable match id of the landed match lists.
 SELECT * FROM match_catalogue_upsert
-WHERE match_id IN (SELECT TRY_CAST(replace(list_extract(string_split(file_path, '/'), -1), '.json', '') AS BIGINT)
-                   FROM raw_events)
+WHERE match_id IN (SELECT match_id FROM raw_matches WHERE match_id IS NOT NULL AND match_id <> 0)
