@@ -156,3 +156,24 @@ def possession_chains(events: DataFrame, path_col: str = "file_path",
     return chains.groupBy("match_id", "team").agg(
         F.count(F.lit(1)).alias("possessions"), F.sum("_n").alias("passes"),
         F.max("_n").alias("longest_chain"), F.avg("_n").alias("mean_chain"))
+
+
+def pressure_pass_completion(events: DataFrame, path_col: str = "file_path",
+                             copy_col: str = "delivery_id") -> DataFrame:
+    """Per passer and team: passes attempted and completed under pressure and without.
+
+    The feed marks pressured events with ``under_pressure`` true and leaves
+    it null otherwise. Attempts are events of type exactly ``Pass`` in each
+    file's newest copy.
+    """
+    pressed = F.coalesce(F.col("under_pressure"), F.lit(False))
+    attempts = filter_event_type(events).select(
+        path_col, copy_col, F.col("player.name").alias("passer"), F.col("team.name").alias("team"),
+        pressed.alias("_pressed"), F.col("pass.outcome").isNull().alias("_done"))
+    current = attempts.join(latest_copies(events, path_col, copy_col), [path_col, copy_col],
+                            "left_semi")
+    return current.groupBy("passer", "team").agg(
+        F.count_if("_pressed").alias("pressed_attempted"),
+        F.count_if(F.col("_pressed") & F.col("_done")).alias("pressed_completed"),
+        F.count_if(~F.col("_pressed")).alias("free_attempted"),
+        F.count_if(~F.col("_pressed") & F.col("_done")).alias("free_completed"))

@@ -103,3 +103,8 @@ def pass_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def possession_pass_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possessions with completed passes, and chain lengths, per match and team."""
     return passes.possession_chains(tables.raw_events(spark, tables_dir))
+
+
+def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passes attempted and completed under pressure and without, per passer and team."""
+    return passes.pressure_pass_completion(tables.raw_events(spark, tables_dir))

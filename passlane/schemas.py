@@ -19,6 +19,7 @@ EVENT_PARQUET = T.StructType([
     T.StructField("type", T.StructType([T.StructField("id", T.IntegerType()),
                                         T.StructField("name", T.StringType())])),
     T.StructField("possession", T.IntegerType()),
+    T.StructField("under_pressure", T.BooleanType()),
     T.StructField("team", ID_NAME),
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
@@ -34,6 +35,7 @@ EVENT_JSON = T.StructType([
     T.StructField("type", T.StructType([T.StructField("id", T.IntegerType()),
                                         T.StructField("name", T.StringType())])),
     T.StructField("possession", T.IntegerType()),
+    T.StructField("under_pressure", T.BooleanType()),
     T.StructField("team", ID_NAME),
     T.StructField("player", ID_NAME),
     T.StructField("pass", T.StructType([
