@@ -101,3 +101,17 @@ def test_failed_branch_publishes_nothing(spark, tmp_path, monkeypatch):
     current = Warehouse(spark, wh)
     for table in ("gold", "catalogue", "silver"):
         assert current.current_path(table) == first.published[table]
+
+
+def test_database_upsert_statement():
+    from passlane.sinks.jdbc import merge_statement
+
+    cols = ["match_id", "passer", "recipient", "team", "pass_count"]
+    pg = merge_statement("gold", "gold_staging", ["match_id", "passer", "recipient"], cols)
+    assert pg.startswith("INSERT INTO gold (match_id, passer, recipient, team, pass_count) SELECT")
+    assert "ON CONFLICT (match_id, passer, recipient) DO UPDATE SET team = EXCLUDED.team, " \
+           "pass_count = EXCLUDED.pass_count" in pg
+    merge = merge_statement("gold", "gold_staging", ["match_id"], ["match_id", "team"], dialect="ansi")
+    assert merge == ("MERGE INTO gold t USING gold_staging s ON t.match_id = s.match_id "
+                     "WHEN MATCHED THEN UPDATE SET team = s.team "
+                     "WHEN NOT MATCHED THEN INSERT (match_id, team) VALUES (s.match_id, s.team)")
