@@ -23,9 +23,11 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] \
-                    and not name.startswith("_"):
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and names[:2] == ["spark", "tables_dir"] \
+                    and optional and not name.startswith("_"):
                 found[name] = fn
     return found
 
