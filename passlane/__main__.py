@@ -26,8 +26,9 @@ def jobs() -> dict:
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params]
             optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            returns = str(inspect.signature(fn).return_annotation)
             if fn.__module__ == module.__name__ and names[:2] == ["spark", "tables_dir"] \
-                    and optional and not name.startswith("_"):
+                    and optional and returns == "DataFrame" and not name.startswith("_"):
                 found[name] = fn
     return found
 
