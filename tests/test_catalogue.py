@@ -83,3 +83,23 @@ def test_select_matches_orders_and_limits(records):
 def test_union_seasons_keeps_repeats(spark, records):
     both = M.union_seasons(records, records.limit(1))
     assert both.count() == records.count() + 1
+
+
+def test_positions_are_global_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") * 7919 % 5000).alias("match_id"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(
+            F.format_string("2024-%02d-%02d", F.col("id") % 12 + 1, F.col("id") % 28 + 1)).alias("match_date"))
+    order = [F.col("match_date").desc_nulls_last(), F.col("match_id").asc()]
+    rows = M.with_position(df.repartition(5), order).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 5001))
+    by_position = sorted(rows, key=lambda r: r.position)
+    # Dates descend with nulls last; ties break on ascending id.
+    everything = df.collect()
+    dated = sorted((r for r in everything if r.match_date is not None), key=lambda r: r.match_id)
+    dated.sort(key=lambda r: r.match_date, reverse=True)
+    undated = sorted((r for r in everything if r.match_date is None), key=lambda r: r.match_id)
+    want = [r.match_id for r in dated + undated]
+    assert [r.match_id for r in by_position] == want
