@@ -73,3 +73,22 @@ def test_per_delivery_counts_keep_every_copy(spark):
             event(1, 7, "Pass", "Red", "Ana", "Bea", delivery=3)]
     out = passes.pass_counts_by_delivery(events_df(spark, rows)).collect()
     assert sorted(r.delivery_id for r in out) == [1, 3]
+
+
+def test_redelivery_changes_show_lost_and_gained_groups(spark):
+    import unicodedata
+
+    from passlane.operators import reports
+
+    composed = "Dév"
+    decomposed = unicodedata.normalize("NFD", composed)  # the same name, re-encoded
+    rows = [event(1, 7, "Pass", "Red", "Ana", composed, delivery=1),
+            event(2, 7, "Pass", "Red", "Ana", "Bea", delivery=1),
+            event(1, 7, "Pass", "Red", "Ana", decomposed, delivery=4),
+            event(2, 7, "Pass", "Red", "Ana", "Bea", delivery=4),
+            event(3, 7, "Pass", "Red", "Ana", "Bea", delivery=4),
+            event(9, 8, "Pass", "Red", "Cam", "Ana", delivery=1)]
+    out = reports.redelivery_count_changes(events_df(spark, rows)).collect()
+    assert_same_rows(out, [("7", "Ana", composed, "Red", 1, None, 1, 4),
+                           ("7", "Ana", decomposed, "Red", None, 1, 1, 4),
+                           ("7", "Ana", "Bea", "Red", 1, 2, 1, 4)])
