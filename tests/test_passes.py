@@ -92,3 +92,13 @@ def test_redelivery_changes_show_lost_and_gained_groups(spark):
     assert_same_rows(out, [("7", "Ana", composed, "Red", 1, None, 1, 4),
                            ("7", "Ana", decomposed, "Red", None, 1, 1, 4),
                            ("7", "Ana", "Bea", "Red", 1, 2, 1, 4)])
+
+
+def test_completion_on_golden_events(spark):
+    ev = golden_events(spark)
+    completion = {(r.passer, r.team): (r.attempted, r.completed) for r in
+                  passes.pass_completion(ev).collect()}
+    # 'pass' (lower case) is another type, so Cam's second event is no attempt.
+    assert completion[("Ana", "Red")] == (5, 4)
+    assert completion[("Cam", "Red")] == (1, 1)
+    assert completion[("Eli", "Blue")] == (1, 1)
