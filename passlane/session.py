@@ -38,12 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     setting wins. Without it the folder defaults to ``_checkpoints`` under the
     SQL warehouse, which is shared storage on a cluster.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or warehouse_root(spark) + "/_checkpoints"
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only need the path.
+        return target
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
