@@ -97,15 +97,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [e.view(np.int64) for e in shingle_sets(some["text"])], pa.list_(pa.int64()))})
 
 
-def joining_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between a block's members that join different groups.
-
-    Counts common elements of all members at once through the elements that
-    at least two members share.
-    """
-    ids, sets = group["id"].to_numpy(), group["elements"].tolist()
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def common_elements(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share, through the elements that at least two of them have."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[element] > 1
     owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
@@ -118,6 +112,13 @@ def joining_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         present = np.zeros((len(sets), width), np.float32)
         present[owner[a:b], element[a:b] - start] = 1
         common += present @ present.T
+    return common
+
+
+def joining_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between a block's members that join different groups."""
+    ids, sets = group["id"].to_numpy(), group["elements"].tolist()
+    sizes, common = np.array([len(s) for s in sets]), common_elements(sets)
     either = sizes[:, None] + sizes - common
     left, right = np.nonzero(np.triu(100 * common >= percent * either, 1))
     parent = {c: c for c in group["component"]}
