@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passlane.schemas import MANAGERS
+from passlane.session import materialize
 
 
 def _managers(side: str):
@@ -105,12 +106,12 @@ def matches_by_date(catalogue: DataFrame, limit: int | None = None) -> DataFrame
 def with_position(df: DataFrame, order: list) -> DataFrame:
     """Number rows 1..n in a global order without moving them into one task.
 
-    The rows are range-sorted across partitions; per-partition counts (one
-    small row per partition) give each partition its starting offset, and
-    a window inside each partition numbers the rest.
+    The rows are range-sorted across partitions and written once with their
+    partition number, so that counting and numbering see the same partitions;
+    per-partition counts (one small row per partition) give each partition its
+    starting offset, and a window inside each partition numbers the rest.
     """
-    part = F.spark_partition_id()
-    sorted_df = df.orderBy(*order).withColumn("_part", part)
+    sorted_df = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "sorted")
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

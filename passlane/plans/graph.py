@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from passlane.operators import graph as G
 from passlane.operators import ranking, reports
 from passlane.operators.betweenness import betweenness
-from passlane.operators.components import split_components
 from passlane.operators.pagerank import pagerank
 from passlane.plans.silver import shared_silver
 from passlane.session import materialize
@@ -42,15 +41,11 @@ def score_edges(silver_rows: DataFrame) -> DataFrame:
 
 
 def centrality(silver_rows: DataFrame) -> DataFrame:
-    """Vertices with PageRank and betweenness (parallel edges counted) attached.
-
-    Both scores share one split of the graph into components.
-    """
+    """Vertices with PageRank and betweenness (parallel edges counted) attached."""
     verts = materialize(vertices(silver_rows), "vertices")
-    edges = score_edges(silver_rows).select("src", "dst", "weight")
-    split = split_components(verts.select("id"), edges, [])
-    pr = pagerank(verts, edges, split=split)
-    bc = betweenness(verts, edges, multiplicity=None, split=split)
+    edges = materialize(score_edges(silver_rows).select("src", "dst", "weight"), "edges")
+    pr = pagerank(verts, edges)
+    bc = betweenness(verts, edges)
     return G.attach_scores(verts, pr, bc).select("id", "team", "pagerank_score", "betweenness_score")
 
 

@@ -103,3 +103,17 @@ def test_positions_are_global_across_partitions(spark):
     undated = sorted((r for r in everything if r.match_date is None), key=lambda r: r.match_id)
     want = [r.match_id for r in dated + undated]
     assert [r.match_id for r in by_position] == want
+
+
+def test_positions_hold_without_reused_exchanges(spark):
+    from pyspark.sql import functions as F
+
+    from passlane.operators.matches import with_position
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = with_position(spark.range(400_000).select(F.xxhash64("id").alias("key")), [F.col("key")])
+        found = rows.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (400_000, 1, 400_000)

@@ -73,23 +73,18 @@ def test_small_graphs(spark, edges, verts, expected_pr, expected_bc):
         assert bc[x] == pytest.approx(b, abs=1e-9)
 
 
-@pytest.mark.parametrize("local_max", [0, 5_000, -1])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_multigraphs_match_definitions(spark, seed, local_max):
-    """All paths match the definitions: distributed (bound 0), one task per
-    component (no whole-graph shortcut, marked -1) and the whole graph in one task."""
-    bounds = ({"local_max_vertices": 5_000, "local_max_group_cost": 0} if local_max < 0
-              else {"local_max_vertices": local_max})
+def test_random_multigraphs_match_definitions(spark, seed):
     rnd = random.Random(seed)
     names = [f"p{i}" for i in range(14)]
     edges = [(rnd.choice(names), rnd.choice(names), float(rnd.randint(1, 5))) for _ in range(40)]
     verts = sorted({x for e in edges for x in e[:2]} | {"lonely"})
     v, e = _graph_df(spark, edges, verts)
-    pr = {r.id: r.pagerank_score for r in pagerank(v, e, **bounds).collect()}
+    pr = {r.id: r.pagerank_score for r in pagerank(v, e).collect()}
     want_pr = ref.pagerank(verts, edges)
     for collapse in (False, True):
         bc = {r.id: r.betweenness_score for r in betweenness(
-            v, e, collapse_parallel=collapse, **bounds).collect()}
+            v, e, collapse_parallel=collapse).collect()}
         want_bc = ref.betweenness(verts, [x[:2] for x in edges], collapse)
         for x in verts:
             assert bc[x] == pytest.approx(want_bc[x], rel=1e-9, abs=1e-9)
@@ -97,25 +92,16 @@ def test_random_multigraphs_match_definitions(spark, seed, local_max):
         assert pr[x] == pytest.approx(want_pr[x], rel=1e-9)
 
 
-def test_mixed_component_sizes(spark):
-    """A component over the local bound goes the distributed way; the rest stay local."""
-    rnd = random.Random(5)
-    big = [(f"b{rnd.randint(0, 9)}", f"b{rnd.randint(0, 9)}", 1.0) for _ in range(30)]
-    small = [("s1", "s2", 2.0), ("s2", "s3", 1.0)]
-    edges = big + small
-    verts = sorted({x for e in edges for x in e[:2]})
-    v, e = _graph_df(spark, edges, verts)
-    bounds = {"local_max_vertices": 5, "local_max_group_cost": 0}
-    pr = {r.id: r.pagerank_score for r in pagerank(v, e, **bounds).collect()}
-    bc = {r.id: r.betweenness_score for r in betweenness(v, e, **bounds).collect()}
-    want_pr, want_bc = ref.pagerank(verts, edges), ref.betweenness(verts, [x[:2] for x in edges])
-    for x in verts:
-        assert pr[x] == pytest.approx(want_pr[x], rel=1e-9)
-        assert bc[x] == pytest.approx(want_bc[x], rel=1e-9, abs=1e-9)
+def test_hub_and_separate_components(spark):
+    """A hub that every shortest path of its component crosses, beside a small chain."""
+    spokes = [f"s{i}" for i in range(12)]
+    edges = [(x, "hub", 1.0) for x in spokes] + [("hub", x, 2.0) for x in spokes] + [("a", "b", 2.0), ("b", "c", 1.0)]
+    v, e = _graph_df(spark, edges, [*spokes, "hub", "a", "b", "c"])
+    bc = {r.id: r.betweenness_score for r in betweenness(v, e).collect()}
+    assert bc == pytest.approx({**dict.fromkeys(spokes, 0), "hub": 12 * 11, "a": 0, "b": 1, "c": 0})
 
 
-@pytest.mark.parametrize("local_max", [0, 5_000, -1])
-def test_grouped_scores_equal_separate_runs(spark, local_max):
+def test_grouped_scores_equal_separate_runs(spark):
     edges = [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 1.0), ("A", "C", 1.0)]
     v, e = _graph_df(spark, edges, "ABC")
     single_pr = {r.id: r.pagerank_score for r in pagerank(v, e).collect()}
@@ -123,12 +109,10 @@ def test_grouped_scores_equal_separate_runs(spark, local_max):
     from pyspark.sql import functions as F
     gv = v.withColumn("g", F.lit("x")).unionByName(v.withColumn("g", F.lit("y")))
     ge = e.withColumn("g", F.lit("x")).unionByName(e.limit(1).withColumn("g", F.lit("y")))
-    bounds = ({"local_max_vertices": 5_000, "local_max_group_cost": 0} if local_max < 0
-              else {"local_max_vertices": local_max})
     grouped_pr = {(r.g, r.id): r.pagerank_score
-                  for r in pagerank(gv, ge, group=["g"], **bounds).collect()}
+                  for r in pagerank(gv, ge, group=["g"]).collect()}
     grouped_bc = {(r.g, r.id): r.betweenness_score
-                  for r in betweenness(gv, ge, group=["g"], **bounds).collect()}
+                  for r in betweenness(gv, ge, group=["g"]).collect()}
     for x in "ABC":
         assert grouped_pr[("x", x)] == pytest.approx(single_pr[x], rel=1e-12)
         assert grouped_bc[("x", x)] == pytest.approx(single_bc[x], abs=1e-12)
