@@ -27,13 +27,17 @@ def words(text: Column) -> Column:
 
 
 def fingerprints(tokens: Column, length: int) -> Column:
-    """Winnowed ``(hash, at)`` of a word array: one or more in every run of ``length`` words."""
+    """Winnowed marks of a word array: one or more in every run of ``length`` words.
+
+    A mark is one number, 32 bits of a hash above the 32 bits of its place:
+    these compare faster than pairs, and chance hits end when extended.
+    """
     gram = min(GRAM_WORDS, length)
     window = length - gram + 1
 
     def grams(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - gram), lambda i: F.struct(
-            F.xxhash64(F.lit(length), *(F.get(hashes, i + j) for j in range(gram))).alias("hash"), i.alias("at")))
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - gram), lambda i: F.shiftleft(
+            F.xxhash64(F.lit(length), *(F.get(hashes, i + j) for j in range(gram))), 32).bitwiseOR(i.cast("long")))
 
     def smallest(found: Column) -> Column:
         if window == 1:
@@ -42,7 +46,7 @@ def fingerprints(tokens: Column, length: int) -> Column:
             *(F.get(found, i + j) for j in range(window))))
         # Neighbouring windows mostly keep the same hash.
         return let(least, lambda kept: F.filter(kept, lambda mark, i: (i == 0) | (
-            mark["at"] != F.get(kept, i - 1)["at"])))
+            mark != F.get(kept, i - 1))))
 
     return F.when(F.size(tokens) >= length, let(F.transform(tokens, lambda word: F.xxhash64(word)), lambda h: let(grams(h), smallest)))
 
@@ -87,11 +91,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = lambda tokens: F.flatten(F.array_compact(F.array(*(fingerprints(tokens, n) for n in lengths or [13]))))
     # An item answers only to the fingerprints of its own length, which the hashes contain.
     own = F.coalesce(*(F.when(F.col("least") == n, fingerprints(F.col("item"), n)) for n in lengths or [13]))
+    place = F.col("mark").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    key = F.shiftright("mark", 32).cast("int").alias("hash")
     places = (items.select("item_id", "item", "least", F.explode(own).alias("mark"))
-              .select("item_id", "item", "least", F.col("mark.hash").alias("hash"), F.col("mark.at").alias("item_at")))
+              .select("item_id", "item", "least", key, place.alias("item_at")))
     found = (docs.select("doc_id", let(words(F.col("text")), marks).alias("marks"))
              .select("doc_id", F.explode("marks").alias("mark"))
-             .select("doc_id", F.col("mark.hash").alias("hash"), F.col("mark.at").alias("at")))
+             .select("doc_id", key, place.alias("at")))
     hits = (found.join(places.select("hash", "item_id", "item_at", "item", "least"), "hash")
             .select(F.col("doc_id").alias("hit_doc"), F.struct(
                 "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "least", "item").alias("hit"))

@@ -150,9 +150,12 @@ def learn_languages(docs: DataFrame, learn: Column, sample_texts: int = SAMPLE_T
     known = docs.where(learn).where("text is not null and lang is not null and doc_id is not null")
     shares = known.groupBy("lang").agg((F.lit(float(sample_texts)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    sample = known.select("text", "lang", drawn.alias("drawn")).join(shares, "lang").where("drawn < share")
+    of_language = {row.lang: row.share for row in shares.collect()}  # one row per language
+    chosen = F.lit(False)
+    for lang, share in of_language.items():
+        chosen = chosen | ((F.col("lang") == lang) & (drawn < share))
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", "text").collect():
+    for row in known.where(chosen).select("lang", "text").collect():
         texts.setdefault(row.lang, []).append(row.text)
     return LanguageModels(texts)
 
