@@ -151,8 +151,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = materialize(texts.mapInArrow(
         _signatures, "doc_id long, n_shingles long, mark long, bands array<long>"), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("n_shingles", "mark").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    # Written, so that joining copies back can split the shuffle partition of a large class.
+    classes = materialize(full.groupBy("n_shingles", "mark").agg(
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
     entries = materialize(classes.select("id", F.posexplode("bands").alias("band", "key")), "bands")
     heads = (entries.groupBy("band", "key").agg(F.min("id").alias("head"), F.count("*").alias("members"))
              .where("members > 1"))
