@@ -31,7 +31,7 @@ from passlane.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Token frequencies are kept per bucket of token hashes.
-FREQUENCY_BUCKETS = 1 << 20
+FREQUENCY_BUCKETS = 1 << 15
 LINES_PER_PACK = 400_000
 BLOCK = 200
 ENTRY = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4"), ("mark", "<u4")])
@@ -71,9 +71,9 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"bucket": found, "n": total[found]})
 
     counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    known = counts.toPandas()  # at most one row per bucket
     total = np.ones(FREQUENCY_BUCKETS)
-    total[known["bucket"]] = known["n"]
+    for row in counts.collect():  # at most one row per bucket
+        total[row.bucket] = row.n
     return np.log2(total).astype(U)
 
 
