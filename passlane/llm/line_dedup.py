@@ -202,7 +202,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = materialize(shared_prefixes(docs, frequencies), "shared-lines")
     equal = shared.where("settled").select("doc_id", "line")
     near = shared.where("not settled").select("token", "size", "at", F.struct("doc_id", "line").alias("id"))
-    heads = near.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("head"), F.count("*").alias("members"))
+    heads = near.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("head"), F.count("*").alias("members"),
+                                      F.bit_xor(F.xxhash64("id")).alias("member_mark"))
     met = materialize(near.join(heads, "token"), "met-lines")
     wanted = met.select("id.doc_id", "id.line").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     sets = materialize(docs.select("doc_id", "text").join(materialize(wanted, "wanted-lines"), "doc_id").mapInArrow(
@@ -224,7 +225,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = materialize(to_heads.select("id").distinct(), "later-lines")
     # Lines not settled by the first of their token may still match another.
     open_tokens = (met.where("members > 2").where(F.col("id") != F.col("head.id")).join(found, "id", "left_anti")
-                   .select("token").distinct())
+                   # Tokens with the same lines need one comparison.
+                   .groupBy("members", "member_mark").agg(F.min("token").alias("token")).select("token"))
     rest = in_blocks(met.join(open_tokens, "token").select("token", "id"), ["token"], "id", BLOCK).join(sets, "id")
     others = (rest.select("token", "left_block", "right_block", "id.doc_id", "id.line", "elements")
               .groupBy("token", "left_block", "right_block").applyInPandas(_later_matches, "doc_id long, line int"))
