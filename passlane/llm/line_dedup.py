@@ -13,6 +13,7 @@ every owner of a token range one array.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,8 @@ from passlane.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Token frequencies are kept per bucket of token hashes.
-FREQUENCY_BUCKETS = 1 << 15
+FREQUENCY_BUCKETS = 1 << 22
+PART = 1 << 16
 LINES_PER_PACK = 400_000
 BLOCK = 200
 ENTRY = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4"), ("mark", "<u4")])
@@ -60,27 +62,51 @@ def lines_of(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def token_frequencies(docs: DataFrame) -> np.ndarray:
-    """Binary order of magnitude of each token bucket's count in the corpus."""
+    """How often each bucket of tokens occurs in the corpus, in half binary orders of magnitude.
+
+    The table's size is fixed. A token stands out once it makes up a few
+    times more than an even share of all tokens, whatever the corpus size.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        total, held, n = np.zeros(FREQUENCY_BUCKETS, np.int64), [], 0
         for batch in batches:
             for words in words_of(lines_of(batch["text"])[0]):
-                total += np.bincount((line_tokens(words)[0] % U(FREQUENCY_BUCKETS)).astype(np.int64),
-                                     minlength=FREQUENCY_BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.record_batch({"bucket": found, "n": total[found]})
+                held.append((line_tokens(words)[0] % U(FREQUENCY_BUCKETS)).astype(np.int32))
+                n += len(held[-1])
+                if n > FREQUENCY_BUCKETS:
+                    total += np.bincount(np.concatenate(held), minlength=FREQUENCY_BUCKETS)
+                    held, n = [], 0
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=FREQUENCY_BUCKETS)
+        for part in range(FREQUENCY_BUCKETS // PART):
+            own = total[part * PART:(part + 1) * PART]
+            found = np.flatnonzero(own)
+            if len(found):
+                yield pa.record_batch({"part": pa.array([part], pa.int32()),
+                                       "buckets": pa.array([found.astype("<u2").tobytes()], pa.binary()),
+                                       "counts": pa.array([own[found].astype("<u4").tobytes()], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.ones(PART))
+        for batch in batches:
+            for part, buckets, counts in zip(*(batch[c].to_pylist() for c in ("part", "buckets", "counts"))):
+                totals[part][np.frombuffer(buckets, "<u2")] += np.frombuffer(counts, "<u4")
+        for part, total in totals.items():
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "orders": pa.array(
+                [(2 * np.log2(total)).astype(np.uint8).tobytes()], pa.binary())})
 
-    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    total = np.ones(FREQUENCY_BUCKETS)
-    for row in counts.collect():  # at most one row per bucket
-        total[row.bucket] = row.n
-    return np.log2(total).astype(U)
+    parts = (docs.select("text").mapInArrow(count, "part int, buckets binary, counts binary").repartition("part")
+             .mapInArrow(add, "part int, orders binary"))
+    orders = np.zeros(FREQUENCY_BUCKETS, np.uint8)
+    for row in parts.collect():  # one byte per bucket
+        orders[row.part * PART:(row.part + 1) * PART] = np.frombuffer(row.orders, np.uint8)
+    return np.minimum(orders, 63)
 
 
 def ordered_tokens(words: Words, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct tokens of each line, rarest first: the frequency leads the token's own bits."""
     tokens, line = line_tokens(words)
-    tokens = (frequencies[(tokens % U(FREQUENCY_BUCKETS)).astype(np.int64)] << U(58)) | (tokens >> U(6))
+    tokens = (frequencies[(tokens % U(FREQUENCY_BUCKETS)).astype(np.int64)].astype(U) << U(58)) | (tokens >> U(6))
     order = np.lexsort((tokens, line))
     tokens, line = tokens[order], line[order]
     new = np.ones(len(tokens), bool)
