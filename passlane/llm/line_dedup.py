@@ -250,12 +250,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 .where(enough(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"))))
     found = materialize(to_heads.select("id").distinct(), "later-lines")
     # Lines not settled by the first of their token may still match another.
-    open_tokens = (met.where("members > 2").where(F.col("id") != F.col("head.id")).join(found, "id", "left_anti")
-                   # Tokens with the same lines need one comparison.
-                   .groupBy("members", "member_mark").agg(F.min("token").alias("token")).select("token"))
-    rest = in_blocks(met.join(open_tokens, "token").select("token", "id"), ["token"], "id", BLOCK).join(sets, "id")
-    others = (rest.select("token", "left_block", "right_block", "id.doc_id", "id.line", "elements")
-              .groupBy("token", "left_block", "right_block").applyInPandas(_later_matches, "doc_id long, line int"))
+    open_tokens = materialize(
+        met.where("members > 2").where(F.col("id") != F.col("head.id")).join(found, "id", "left_anti")
+        # Tokens with the same lines need one comparison.
+        .groupBy("members", "member_mark").agg(F.min("token").alias("token")), "open-tokens")
+    # Several tokens share a group of about a block; comparing more lines than needed does no harm.
+    groups = -(-(open_tokens.agg(F.sum("members")).first()[0] or 1) // BLOCK)
+    rest = (met.join(open_tokens.select("token"), "token")
+            .select(F.pmod(F.xxhash64("token"), F.lit(groups)).alias("group"), "id").distinct())
+    others = (in_blocks(rest, ["group"], "id", BLOCK).join(sets, "id")
+              .select("group", "left_block", "right_block", "id.doc_id", "id.line", "elements")
+              .groupBy("group", "left_block", "right_block").applyInPandas(_later_matches, "doc_id long, line int"))
     return equal.union(found.select("id.doc_id", "id.line")).union(others).distinct()
 
 
