@@ -177,3 +177,42 @@ def pressure_pass_completion(events: DataFrame, path_col: str = "file_path",
         F.count_if(F.col("_pressed") & F.col("_done")).alias("pressed_completed"),
         F.count_if(~F.col("_pressed")).alias("free_attempted"),
         F.count_if(~F.col("_pressed") & F.col("_done")).alias("free_completed"))
+
+
+def position_spells(lineups: DataFrame, path_col: str = "file_path", copy_col: str = "delivery_id",
+                    extension: str = ".json") -> DataFrame:
+    """Spells of play ``(match_id, player_id, position, from_minute, to_minute)`` of each match's newest lineups."""
+    listed = lineups.select(match_id_from_path(path_col, extension).alias("match_id"), copy_col, "player_id", "positions")
+    return (listed.join(latest_copies(listed, "match_id", copy_col), ["match_id", copy_col], "left_semi")
+            .select("match_id", "player_id", F.inline("positions"))
+            .where("position is not null and from_minute is not null")
+            .select("match_id", "player_id", "position", "from_minute", "to_minute").distinct())
+
+
+def pass_network_by_position(events: DataFrame, lineups: DataFrame, path_col: str = "file_path",
+                             copy_col: str = "delivery_id", extension: str = ".json") -> DataFrame:
+    """Completed passes between pitch positions, per team.
+
+    The passer's position is the event's own; the recipient's is the spell of
+    the match's lineups that covers the pass's minute, the latest begun if
+    several do, and null if none does. Passes are counted per recipient and
+    minute before the lineups are joined, so the join carries few rows.
+    """
+    done = completed_passes(events).select(
+        path_col, copy_col, "minute", F.col("team.name").alias("team"),
+        F.col("position.name").alias("passer_position"), F.col("pass.recipient.id").alias("player_id"))
+    current = done.join(latest_copies(events, path_col, copy_col), [path_col, copy_col], "left_semi")
+    moment = ["match_id", "player_id", "minute", "team", "passer_position"]
+    counted = (current.withColumn("match_id", match_id_from_path(path_col, extension))
+               .groupBy(*moment).agg(F.count(F.lit(1)).alias("_n")))
+    p, s = counted.alias("p"), position_spells(lineups, path_col, copy_col, extension).alias("s")
+    covers = ((F.col("s.from_minute") <= F.col("p.minute"))
+              & (F.col("s.to_minute").isNull() | (F.col("s.to_minute") > F.col("p.minute"))))
+    on = (F.col("p.match_id") == F.col("s.match_id")) & (F.col("p.player_id") == F.col("s.player_id")) & covers
+    placed = (p.join(s, on, "left").groupBy(*[F.col(f"p.{c}") for c in moment])
+              .agg(F.first("p._n").alias("_n"),
+                   F.min(F.struct((-F.col("s.from_minute")).alias("order"), "s.position")).alias("_spell")))
+    positions = ["team", "passer_position", "recipient_position"]
+    return (placed.withColumn("recipient_position", F.col("_spell.position"))
+            .groupBy("match_id", *positions).agg(F.sum("_n").alias("_n"))
+            .groupBy(*positions).agg(F.sum("_n").alias("passes"), F.count(F.lit(1)).alias("matches")))

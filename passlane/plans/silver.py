@@ -108,3 +108,8 @@ def possession_pass_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes attempted and completed under pressure and without, per passer and team."""
     return passes.pressure_pass_completion(tables.raw_events(spark, tables_dir))
+
+
+def pass_network_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed passes between pitch positions, per team."""
+    return passes.pass_network_by_position(tables.raw_events(spark, tables_dir), tables.raw_lineups(spark, tables_dir))

@@ -25,6 +25,11 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_events")
 
 
+def raw_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lineups, one row per listed player per landed copy of a lineups file."""
+    return read_table(spark, tables_dir, "raw_lineups")
+
+
 def raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed match records, one row per record of a season match file."""
     return read_table(spark, tables_dir, "raw_matches")

@@ -102,3 +102,23 @@ def test_completion_on_golden_events(spark):
     assert completion[("Ana", "Red")] == (5, 4)
     assert completion[("Cam", "Red")] == (1, 1)
     assert completion[("Eli", "Blue")] == (1, 1)
+
+
+def test_positions_come_from_the_spell_that_covers_the_minute(spark):
+    """Made-up match: Bea (2) moves from back to wing in minute 30, overlapping spells of Cam (3) tie."""
+    def completed(minute, recipient, team="Red", match=7):
+        return (f"bronze/events/{match}.json", 1, minute, ("Pass",), (team,), ("Keeper",), ((recipient,), None))
+
+    events = spark.createDataFrame(
+        [completed(10, 2), completed(10, 2), completed(30, 2), completed(5, 3), completed(5, None), completed(1, 2, match=8)],
+        "file_path string, delivery_id long, minute int, type struct<name:string>, team struct<name:string>, "
+        "position struct<name:string>, pass struct<recipient:struct<id:long>,outcome:struct<name:string>>")
+    lineups = spark.createDataFrame(
+        [("bronze/lineups/7.json", 1, 2, [("Old", 0, None)]),
+         ("bronze/lineups/7.json", 2, 2, [("Back", 0, 30), ("Wing", 30, None), (None, 31, None)]),
+         ("bronze/lineups/7.json", 2, 3, [("Centre", 4, None), ("Anchor", 4, 9), ("Wing", 0, None), ("Back", None, None)])],
+        "file_path string, delivery_id long, player_id long, "
+        "positions array<struct<position:string,from_minute:int,to_minute:int>>")
+    assert_same_rows(passes.pass_network_by_position(events, lineups).collect(), [
+        ("Red", "Keeper", "Back", 2, 1), ("Red", "Keeper", "Wing", 1, 1), ("Red", "Keeper", "Anchor", 1, 1),
+        ("Red", "Keeper", None, 2, 2)])
