@@ -8,7 +8,7 @@ one row per file per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passlane.functions import completed_pass, match_id_from_path
@@ -216,3 +216,27 @@ def pass_network_by_position(events: DataFrame, lineups: DataFrame, path_col: st
     return (placed.withColumn("recipient_position", F.col("_spell.position"))
             .groupBy("match_id", *positions).agg(F.sum("_n").alias("_n"))
             .groupBy(*positions).agg(F.sum("_n").alias("passes"), F.count(F.lit(1)).alias("matches")))
+
+
+def shot_creating_passes(events: DataFrame, path_col: str = "file_path", copy_col: str = "delivery_id") -> DataFrame:
+    """Per passer: shots whose last completed pass was theirs, and whose pass before that was.
+
+    Both passes belong to the shot's own possession and team. Windows run
+    over the passes and shots of one possession, so they stay small; events
+    without a team or possession set up nothing. Repeated events count once.
+    """
+    moves = events.where(completed_pass() | (F.col("type.name") == "Shot")).select(
+        path_col, copy_col, "event_id", "index", "possession", F.col("team.id").alias("team_id"),
+        F.when(F.col("type.name") == "Pass", F.struct(F.col("player.name").alias("passer"))).alias("_pass"))
+    current = (moves.join(latest_copies(events, path_col, copy_col), [path_col, copy_col], "left_semi")
+               .dropDuplicates([path_col, "event_id"]).where("team_id is not null and possession is not null"))
+    before = (Window.partitionBy(path_col, "possession", "team_id").orderBy("index", "event_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    linked = current.withColumn("_second", F.last("_pass", ignorenulls=True).over(before))
+    both = F.when(F.col("_pass").isNotNull(), F.struct(F.col("_pass").alias("setup"), F.col("_second").alias("second")))
+    shots = linked.withColumn("_both", F.last(both, ignorenulls=True).over(before)).where("_pass is null")
+    credits = shots.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("setup"), F.col("_both.setup").alias("pass")),
+        F.struct(F.lit(False).alias("setup"), F.col("_both.second").alias("pass")))).alias("c")).where("c.pass is not null")
+    return credits.groupBy(F.col("c.pass.passer").alias("passer")).agg(
+        F.count_if("c.setup").alias("setup_passes"), F.count_if(~F.col("c.setup")).alias("second_passes"))

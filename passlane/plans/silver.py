@@ -113,3 +113,8 @@ def pressure_pass_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pass_network_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed passes between pitch positions, per team."""
     return passes.pass_network_by_position(tables.raw_events(spark, tables_dir), tables.raw_lineups(spark, tables_dir))
+
+
+def shot_creating_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passers of the last pass before each shot and of the one before it."""
+    return passes.shot_creating_passes(tables.raw_events(spark, tables_dir))

@@ -122,3 +122,18 @@ def test_positions_come_from_the_spell_that_covers_the_minute(spark):
     assert_same_rows(passes.pass_network_by_position(events, lineups).collect(), [
         ("Red", "Keeper", "Back", 2, 1), ("Red", "Keeper", "Wing", 1, 1), ("Red", "Keeper", "Anchor", 1, 1),
         ("Red", "Keeper", None, 2, 2)])
+
+
+def test_shots_credit_the_last_two_passes_of_their_possession(spark):
+    """Made-up match: two shots share Bea's pass; a failed pass and another team's pass set up nothing."""
+    def move(index, kind, player, team=1, possession=1, outcome=None):
+        return (f"e{index}", "bronze/events/7.json", 1, index, possession, (kind,), (team,), (player,),
+                (outcome,) if kind == "Pass" else None)
+
+    rows = [move(1, "Pass", "Ana"), move(2, "Pass", "Bea"), move(2, "Pass", "Bea"), move(3, "Pass", "Cam", outcome=("Out",)),
+            move(4, "Pass", "Eli", team=2), move(5, "Shot", "Cam"), move(6, "Shot", "Cam"),
+            move(7, "Pass", "Dan", possession=2), move(8, "Shot", "Ana", possession=2), move(9, "Shot", "Ana", possession=3)]
+    events = spark.createDataFrame(
+        rows, "event_id string, file_path string, delivery_id long, index int, possession int, type struct<name:string>, "
+        "team struct<id:long>, player struct<name:string>, pass struct<outcome:struct<name:string>>")
+    assert_same_rows(passes.shot_creating_passes(events).collect(), [("Bea", 2, 0), ("Ana", 0, 2), ("Dan", 1, 0)])
