@@ -20,6 +20,9 @@ from passlane.llm.tokens import default_tokenizer
 from passlane.session import materialize
 from passlane.sources.tables import read_table
 
+# Five words in one line, the least that line deduplication compares.
+LONG_LINE = r"(?<!\S)\S++(?:[ \t\x0B\f\r]++\S++){4}"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters, in which no language can be told."""
@@ -28,9 +31,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier line matches, and documents of which nothing is left."""
-    found = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Remove lines that an earlier line matches, and documents that are copies or of which only scraps are left.
+
+    Short lines are never removed, so a copy would stay as its headings and
+    last words. Scraps have no line of five words and at most a fifth of the
+    document's length, or no word at all. Equal texts are found as a whole,
+    since a copy of mostly short lines keeps more than that.
+    """
+    firsts = docs.groupBy(F.md5("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    copies = materialize(docs.select("doc_id").where("doc_id is not null and text is not null")
+                         .join(firsts, "doc_id", "left_anti"), "copies")
+    found = remove_repeated_lines(docs.withColumn("full_length", F.length("text")))
+    scraps = ~F.col("text").rlike(LONG_LINE) & (
+        (5 * F.length("text") <= F.col("full_length")) | ~F.col("text").rlike(r"\S"))
+    return (found.where((F.col("n_removed") == 0) | ~scraps).join(copies, "doc_id", "left_anti")
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
