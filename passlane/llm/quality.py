@@ -7,6 +7,9 @@ host's, a host's towards the corpus) the more, the fewer documents it has.
 How strongly is estimated from how much sites differ at each level. A
 document's final odds are its own, shifted by its site's rate against the
 corpus rate.
+
+Well written texts can still insult, so a second set of weights, over the same
+features, tells toxic documents; these are never kept.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ BUCKETS = 1 << 18
 MAX_LABELLED = 10_000
 # A feature counts if this many labelled documents have it.
 MIN_DOCUMENTS = 5
+# Toxic texts are few and told by single words: only features this many standard errors off their chance rate count.
+TOXIC_ERRORS = 4.0
 # Weight of the site's evidence against the document's own.
 SITE_WEIGHT = 0.5
 CHARACTER_KINDS = np.full(256, 1, np.uint8)  # letters, all bytes of other scripts included
@@ -64,14 +69,23 @@ def features(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(np.append(distinct, other) % U(BUCKETS)).astype(np.int32)
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 80) -> np.ndarray:
-    """Logistic regression weights per bucket, the intercept last."""
+def fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 80, errors: float = 0.0) -> np.ndarray:
+    """Logistic regression weights per bucket, the intercept last.
+
+    With ``errors``, a feature only counts if its log odds between the two
+    labels differ from zero by more than that many standard errors.
+    """
     weights = np.zeros(BUCKETS + 1)
     if not len(rows):
         return weights
     flat = np.concatenate(rows)
     often = np.bincount(flat, minlength=BUCKETS) >= MIN_DOCUMENTS
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[often[flat]]
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    if errors:
+        yes, no = (np.bincount(flat, part[owner], BUCKETS) + 0.5 for part in (labels, 1 - labels))
+        off = np.log(yes / (labels.sum() + 1)) - np.log(no / ((1 - labels).sum() + 1))
+        often &= np.abs(off) > errors * np.sqrt(1 / yes + 1 / no)
+    owner = owner[often[flat]]
     flat = flat[often[flat]]
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     weights[-1] = np.log(rate / (1 - rate))
@@ -85,20 +99,28 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 80) -> np.ndar
     return weights
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> np.ndarray:
-    """Fit on at most ``max_labelled`` rows of ``labels(doc_id, quality)``, drawn by a hash of their id."""
-    drawn = (labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[np.ndarray, np.ndarray]:
+    """Weights for quality and for toxicity, from at most ``max_labelled`` rows of ``labels(doc_id, quality, toxic)``.
+
+    The rows are drawn by a hash of their id; a missing label leaves the row out of that label's weights only.
+    """
+    drawn = (labels.select("doc_id", "quality", "toxic").dropna(subset=["doc_id"]).dropna("all", subset=["quality", "toxic"])
+             .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"quality": batch["quality"].cast(pa.int32()),
+            yield pa.record_batch({"quality": batch["quality"].cast(pa.int32()), "toxic": batch["toxic"].cast(pa.int32()),
                                    "found": pa.array([f.tobytes() for f in features(batch["text"])], pa.binary())})
 
     # The drawn labels are bounded, so they may be sent to every task.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInArrow(
-        extract, "quality int, found binary").toPandas()
-    return fit([np.frombuffer(f, np.int32) for f in sample["found"]], sample["quality"].to_numpy(float))
+        extract, "quality int, toxic int, found binary").toPandas()
+
+    def learn(label: str, errors: float) -> np.ndarray:
+        known = sample.dropna(subset=[label])
+        return fit([np.frombuffer(f, np.int32) for f in known["found"]], known[label].to_numpy(float), errors=errors)
+
+    return learn("quality", 0.0), learn("toxic", TOXIC_ERRORS)
 
 
 def shrunk_rates(rates: DataFrame, site: list[str], parent: str, name: str) -> DataFrame:
@@ -118,25 +140,31 @@ def shrunk_rates(rates: DataFrame, site: list[str], parent: str, name: str) -> D
     return rates.select(*site, ((F.col("good") + weight * p) / (F.col("n") + weight)).alias(name))
 
 
-def assess_quality(docs: DataFrame, weights: np.ndarray, host: Column, path: Column) -> DataFrame:
+def assess_quality(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], host: Column, path: Column) -> DataFrame:
     """Quality of every row of ``docs(doc_id, text, ...)`` on the sites ``host`` and ``path`` name.
 
-    Returns ``doc_id, text_quality, host_quality, path_quality, quality,
-    kept``: probabilities from the text, the host's and the path's posterior
-    rates, the combined probability, and whether it is 0.5 or more. Null and
+    ``weights`` are those for quality and for toxicity. Returns ``doc_id,
+    text_quality, host_quality, path_quality, quality, toxicity, kept``:
+    probabilities from the text, the host's and the path's posterior rates,
+    the combined probability, the probability that the text is toxic, and
+    whether quality is 0.5 or more and toxicity below 0.5. Null and
     empty texts have the classifier's rate for a text without features; rows
     without a host or path share one site.
     """
+    both = np.stack(weights, axis=1)
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = np.array([weights[f].sum() for f in features(batch["text"])]) + weights[-1]
+            odds = np.array([both[f].sum(0) for f in features(batch["text"])]).reshape(-1, 2) + both[-1]
+            quality, toxicity = 1 / (1 + np.exp(-np.clip(odds.T, -30, 30)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "host": batch["host"], "path": batch["path"],
-                                   "text_quality": 1 / (1 + np.exp(-np.clip(odds, -30, 30)))})
+                                   "text_quality": quality, "toxicity": toxicity})
 
     name = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     scored = materialize(docs.select(F.col("doc_id").cast("long"), "text", name(host).alias("host"),
                                      name(path).alias("path"))
-                         .mapInArrow(classify, "doc_id long, host string, path string, text_quality double"), "quality")
+                         .mapInArrow(classify, "doc_id long, host string, path string, text_quality double, toxicity double"),
+                         "quality")
     total = scored.agg(F.avg("text_quality")).first()[0] or 0.5
     paths = materialize(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_quality").alias("good")),
                         "sites")
@@ -146,8 +174,9 @@ def assess_quality(docs: DataFrame, weights: np.ndarray, host: Column, path: Col
     logit = lambda p: F.log(p / (1 - p))
     odds = logit(F.col("text_quality")) + SITE_WEIGHT * (logit(F.col("path_quality")) - logit(F.lit(total)))
     return (scored.join(sites, ["host", "path"])
-            .withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("quality") >= 0.5)
-            .select("doc_id", "text_quality", "host_quality", "path_quality", "quality", "kept"))
+            .withColumn("quality", 1 / (1 + F.exp(-odds)))
+            .withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
+            .select("doc_id", "text_quality", "host_quality", "path_quality", "quality", "toxicity", "kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

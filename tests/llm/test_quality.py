@@ -15,11 +15,15 @@ def test_held_out_accuracy(spark):
     labels = spark.read.parquet(tables_dir("sf0.1") + "/labels.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
     weights = learn_quality(docs, labels.where(~held))
-    held_labels = labels.where(held).select("doc_id", F.col("quality").alias("label"))
-    found = assess_quality(docs, weights, F.col("source"), F.col("lang")).join(held_labels, "doc_id")
+    held_labels = labels.where(held).select("doc_id", F.col("quality").alias("label"), "toxic")
+    found = assess_quality(docs, weights, F.col("source"), F.col("lang")).join(held_labels, "doc_id").cache()
     right = {r.label: r.right for r in found.groupBy("label").agg(
-        F.avg((F.col("kept") == (F.col("label") == 1)).cast("int")).alias("right")).collect()}
+        F.avg(((F.col("quality") >= 0.5) == (F.col("label") == 1)).cast("int")).alias("right")).collect()}
     assert min(right.values()) > 0.95, right
+    # Only English texts have words that mark them as toxic.
+    kept = {r.toxic: r.kept for r in found.join(docs.where("lang = 'en'").select("doc_id"), "doc_id").where("label = 1")
+            .groupBy("toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] > 0.95 and kept[1] < 0.15, kept
 
 
 def test_small_sites_are_drawn_to_their_parent(spark):
@@ -33,7 +37,7 @@ def test_small_sites_are_drawn_to_their_parent(spark):
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, "x"), (None, "", "h", None), (3, "word " * 50_000, "h", "x"),
                                   (3, "A b!", "h", "x")], "doc_id long, text string, host string, quality string")
-    weights = fit([np.array([1, 2]), np.array([3])] * 9, np.array([1.0, 0.0] * 9))
+    weights = (fit([np.array([1, 2]), np.array([3])] * 9, np.array([1.0, 0.0] * 9)),) * 2
     found = assess_quality(docs, weights, F.col("host"), F.lit(None)).collect()
     assert len(found) == 4 and all(0 <= r.quality <= 1 for r in found)
-    assert assess_quality(docs.limit(0), fit([], np.zeros(0)), F.col("host"), F.col("host")).count() == 0
+    assert assess_quality(docs.limit(0), (fit([], np.zeros(0)),) * 2, F.col("host"), F.col("host")).count() == 0
