@@ -23,6 +23,9 @@ WORDS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 STORED_WORDS = 1_000_000
 TEXTS_PER_STEP = 64
 WORDS_PER_CALL = 64
+# Letters alone are never split further, so such words skip the tokenizer's split pattern.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LETTER_WORD = re.compile(f" ?[{LETTERS}]+")
 
 
 def default_tokenizer() -> str:
@@ -35,19 +38,38 @@ class WordIds:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         # The strings of special tokens are ordinary text inside a document.
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.line_feed = next(self._library(["\n"]))[0]
+        # The same model for words already written in its byte alphabet, between white space.
+        self.merger = Tokenizer.from_file(path)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.in_bytes = {ord(c): alphabet.pre_tokenize_str(c)[0][0]
+                         for c in [" ", *re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x250))))]}
+        self.in_bytes[ord("\n")] = "\n" + alphabet.pre_tokenize_str("\n")[0][0] + "\n"
         self.stored: dict[str, bytes] = {}
 
-    def _library(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+    def _library(self, texts: list[str], letters: bool = False) -> Iterator[np.ndarray]:
+        tokenizer = self.merger if letters else self.tokenizer
+        texts = [text.translate(self.in_bytes) for text in texts] if letters else texts
+        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, self.dtype)
 
+    def _store(self, words: list[str], letters: bool) -> None:
+        """One call for many words: a line feed between two of them is a token of its own."""
+        size = self.dtype.itemsize
+        for at in range(0, len(words), WORDS_PER_CALL):
+            some = words[at:at + WORDS_PER_CALL]
+            ids = next(self._library(["\n".join(some) + "\n"], letters))
+            packed, ends = ids.tobytes(), (np.flatnonzero(ids == self.line_feed) * size).tolist()
+            for word, start, end in zip(some, [0, *(e + size for e in ends)], ends):
+                self.stored[word] = packed[start:end]
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Full stops and commas after a letter or digit are
         tokens of their own, so ``word`` and ``word,`` share one encoding."""
@@ -61,15 +83,9 @@ class WordIds:
         blank = [p for p in parts if p.isspace()]
         for part, found in zip(blank, self._library(blank)):
             stored[part] = found.tobytes()
-        # One call for many words: a line feed between two of them is a token of its own.
         printed = [p for p in parts if not p.isspace()]
-        for at in range(0, len(printed), WORDS_PER_CALL):
-            some = printed[at:at + WORDS_PER_CALL]
-            ids = next(self._library(["\n".join(some) + "\n"]))
-            size, packed = ids.itemsize, ids.tobytes()
-            ends_at = (np.flatnonzero(ids == self.line_feed) * size).tolist()
-            for part, start, end in zip(some, [0, *(e + size for e in ends_at)], ends_at):
-                stored[part] = packed[start:end]
+        self._store([p for p in printed if LETTER_WORD.fullmatch(p)], letters=True)
+        self._store([p for p in printed if p not in stored], letters=False)
         for word, stem in ends.items():
             if stem is not None:
                 stored[word] = stored[stem] + stored[word[len(stem):]]
