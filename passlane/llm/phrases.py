@@ -6,10 +6,12 @@ piece. A phrase's occurrences are the windows that begin with it, so summing
 the window counts over ever shorter prefixes (a SQL ROLLUP) gives the counts
 of phrases of every length, of single words and of all words at once.
 
-A first pass over the texts counts words and pairs of neighbours in a table
-of fixed size. Buckets that stay below the least count cannot hold a word or
-pair of any wanted phrase, so windows end before them. Words that share a
-bucket only make some windows longer than needed; no count changes.
+A first pass over the texts counts every window's prefixes in a hash table of
+fixed size. A bucket that stays below the least count holds no wanted phrase,
+so windows end where their prefix falls into one. Prefixes that share a
+bucket only make some windows longer than needed; no count changes. The table
+helps while its buckets hold fewer prefixes than the least count on average;
+for a much larger corpus, raise the least count or the table's size.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ from passlane.sources.tables import read_table
 
 SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\v\f\r"
 STEP_BYTES = 4 << 20
-# The table of the first pass: 64 million buckets, sent in parts.
+# The table of the first pass has 64 million buckets and is sent in parts.
 TABLE_BITS, PART_BITS = 26, 16
-KEYS_HELD = 1 << 23
+KEYS_HELD = 1 << 24
 WINDOWS_HELD = 1 << 20
 
 
@@ -81,57 +83,73 @@ def piece_words(column: pa.Array) -> Iterator[PieceWords]:
                          np.concatenate([w.hashes for w in words_of(words.dictionary)]), followed)
 
 
-def pair_keys(words: PieceWords) -> np.ndarray:
-    """The bucket of each word and the word after it."""
-    hashes = words.hashes[words.word]
-    return mix(hashes[:-1] * U(3) + hashes[1:]) >> U(64 - TABLE_BITS)
-
+def lead(values: np.ndarray, by: int, padding: int) -> np.ndarray:
+    """The value ``by`` places further on, with padding at the end."""
+    return np.concatenate([values[by:], np.full(min(by, len(values)), padding, values.dtype)])
 
-def word_keys(words: PieceWords) -> np.ndarray:
-    """The bucket of each distinct word."""
-    return words.hashes >> U(64 - TABLE_BITS)
 
+def prefixes(words: PieceWords, longest: int, table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: the bucket of the run that each word leads, and whether its piece is that long."""
+    hashes = words.hashes[words.word]
+    key, whole = hashes, np.ones(len(hashes), bool)
+    for size in range(1, longest + 1):
+        if size > 1:
+            key = mix(key * U(3) + lead(hashes, size - 1, 0))
+            whole = whole & lead(words.followed, size - 2, False)
+        yield key >> U(64 - table_bits), whole
+
+
+def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int = TABLE_BITS) -> np.ndarray:
+    """A bit per bucket: whether its prefixes occur ``least`` times or more in all texts."""
+    n_parts, part_size = 1 << table_bits - PART_BITS, 1 << PART_BITS
+    # Counts above the least one need not be told apart.
+    size = np.dtype("<u1" if least < 256 else "<u4")
+
+    def send(held: list[np.ndarray]) -> pa.RecordBatch:
+        """A part's buckets as bits, with the counts of those that occur repeatedly."""
+        keys = np.sort(np.concatenate(held))
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[heads], np.minimum(np.diff(np.append(heads, len(keys))), least).astype(size)
+        present = np.zeros(n_parts * part_size, bool)
+        present[keys] = True
+        bits = np.packbits(present).reshape(n_parts, -1)
+        repeated = counts > 1
+        keys, counts = keys[repeated], counts[repeated]
+        edges = np.searchsorted(keys, np.arange(n_parts + 1, dtype=np.int64) * part_size)
+        low = (keys % part_size).astype("<u2")
+        ranges = list(zip(edges, edges[1:]))
+        return pa.record_batch({
+            "part": np.arange(n_parts, dtype=np.int32), "present": pa.array([b.tobytes() for b in bits], pa.binary()),
+            "buckets": pa.array([low[a:b].tobytes() for a, b in ranges], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in ranges], pa.binary())})
 
-def frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit per bucket: whether its words and pairs occur ``least`` times or more, in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-
-        def send() -> pa.RecordBatch:
-            keys = np.sort(np.concatenate(held))
-            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            keys, counts = keys[heads], np.diff(np.append(heads, len(keys))).astype("<u4")
-            edges = np.searchsorted(keys, np.arange((1 << TABLE_BITS - PART_BITS) + 1, dtype=np.int64) << PART_BITS)
-            low = (keys & ((1 << PART_BITS) - 1)).astype("<u2")
-            parts = np.flatnonzero(np.diff(edges))
-            return pa.record_batch({
-                "part": pa.array(parts, pa.int32()),
-                "buckets": pa.array([low[edges[p]:edges[p + 1]].tobytes() for p in parts], pa.binary()),
-                "counts": pa.array([counts[edges[p]:edges[p + 1]].tobytes() for p in parts], pa.binary())})
-
         for batch in batches:
             for words in piece_words(batch["text"]):
-                held += [pair_keys(words)[words.followed[:-1]].astype(np.uint32),
-                         word_keys(words).astype(np.uint32)[words.word]]
-                n += len(held[-1]) + len(held[-2])
+                for bucket, whole in prefixes(words, longest, table_bits):
+                    held.append(bucket[whole].astype(np.uint32))
+                    n += len(held[-1])
                 if n > KEYS_HELD:
-                    yield send()
+                    yield send(held)
                     held, n = [], 0
         if n:
-            yield send()
+            yield send(held)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(1 << PART_BITS, np.int64))
+        totals = defaultdict(lambda: np.zeros(part_size, np.int64))
         for batch in batches:
-            for part, buckets, counts in zip(*(batch[c].to_pylist() for c in ("part", "buckets", "counts"))):
-                totals[part][np.frombuffer(buckets, "<u2")] += np.frombuffer(counts, "<u4")
+            for part, present, buckets, counts in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
+                total = totals[part]
+                total += np.unpackbits(np.frombuffer(present, np.uint8))
+                total[np.frombuffer(buckets, "<u2")] += np.frombuffer(counts, size).astype(np.int64) - 1
         for part, total in totals.items():
             yield pa.record_batch({"part": pa.array([part], pa.int32()),
                                    "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
-    parts = (docs.select("text").mapInArrow(count, "part int, buckets binary, counts binary")
+    parts = (docs.select("text").mapInArrow(count, "part int, present binary, buckets binary, counts binary")
              .repartition("part").mapInArrow(add, "part int, bits binary"))
-    bits = np.zeros((1 << TABLE_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    bits = np.zeros((n_parts, part_size // 8), np.uint8)
     for row in parts.collect():  # a bit per bucket
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
@@ -140,17 +158,11 @@ def frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
 def window_counts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     """``lang, w1 ... w<longest>, n``: windows of words and how often they occur.
 
-    Every word leads one window. Windows end with their piece and before a
-    rare pair; a rare word's own window holds nulls alone.
+    Every word leads one window, which ends with its piece or before its
+    prefix gets rare; a rare word's own window holds nulls alone.
     """
     names = [f"w{i}" for i in range(1, longest + 1)]
-
-    def is_frequent(keys: np.ndarray) -> np.ndarray:
-        keys = keys.astype(np.int64)
-        return (frequent[keys >> 3] >> (7 - (keys & 7)).astype(np.uint8) & 1).astype(bool)
-
-    def lead(values: np.ndarray, by: int, padding: int) -> np.ndarray:
-        return np.concatenate([values[by:], np.full(min(by, len(values)), padding, values.dtype)])
+    table_bits = (8 * len(frequent)).bit_length() - 1
 
     def add_up(windows: pa.Table) -> pa.Table:
         found = windows.group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
@@ -161,13 +173,12 @@ def window_counts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFr
         for batch in batches:
             langs = batch["lang"].dictionary_encode()
             for words in piece_words(batch["text"]):
-                goes_on = words.followed & np.append(is_frequent(pair_keys(words)), False)
-                inside = is_frequent(word_keys(words))[words.word]
-                columns = {"lang": langs.indices.to_numpy()[words.row]}
-                for i, name in enumerate(names):
-                    columns[name] = np.where(inside, lead(words.word, i, -1), -1)
-                    inside = inside & lead(goes_on, i, False)
-                found = add_up(pa.table(columns | {"n": np.ones(len(inside), np.int64)}))
+                columns, inside = {"lang": langs.indices.to_numpy()[words.row]}, True
+                for i, (bucket, whole) in enumerate(prefixes(words, longest, table_bits)):
+                    bucket = bucket.astype(np.int64)
+                    inside = inside & whole & (frequent[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0)
+                    columns[names[i]] = np.where(inside, lead(words.word, i, -1), -1)
+                found = add_up(pa.table(columns | {"n": np.ones(len(words.word), np.int64)}))
                 texts = {name: words.distinct.take(pa.array(i, mask=i < 0)) for name in names
                          for i in [found[name].to_numpy()]}
                 held.append(pa.table({"lang": langs.dictionary.take(found["lang"]), **texts, "n": found["n"]}))
@@ -183,12 +194,12 @@ def window_counts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFr
         F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int, longest: int, table_bits: int = TABLE_BITS) -> DataFrame:
     """``lang, words, n`` of every phrase of up to ``longest`` words that occurs ``least`` times or more.
 
     The row without words holds the number of all words of a language.
     """
-    windows = window_counts(docs, frequent_buckets(docs, least), longest)
+    windows = window_counts(docs, frequent_buckets(docs, least, longest, table_bits), longest)
     names = [c for c in windows.columns if c.startswith("w")]
     # Each column that a ROLLUP row sums over sets a bit.
     size = F.lit(longest) - F.bit_count(F.grouping_id())
@@ -198,7 +209,8 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
         "lang", words.alias("words"), "n")
 
 
-def collocations(docs: DataFrame, least: int = 30, longest: int = 4, percent: int = 80, top: int = 2000) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 30, longest: int = 4, percent: int = 80, top: int = 2000,
+                 table_bits: int = TABLE_BITS) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of each language by how firmly they hold together.
 
     Texts are lower-cased (A-Z) and split at punctuation and line ends into
@@ -213,7 +225,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, percent: in
     language) and ``score``. Null and empty texts hold no words; repeated
     rows count each. Other columns are not read.
     """
-    counts = materialize(phrase_counts(docs.select("lang", "text"), least, longest), "phrase-counts")
+    counts = materialize(phrase_counts(docs.select("lang", "text"), least, longest, table_bits), "phrase-counts")
     size = F.size("words")
     known = counts.where(size > 0).select("lang", F.array_join("words", " ").alias("phrase"), "n")
     candidates = counts.where(size > 1).select("lang", "words", F.array_join("words", " ").alias("phrase"),
