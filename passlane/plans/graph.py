@@ -40,9 +40,12 @@ def score_edges(silver_rows: DataFrame) -> DataFrame:
                                             F.col("pass_count").alias("weight"), "match_id", "team")
 
 
-def centrality(silver_rows: DataFrame) -> DataFrame:
-    """Vertices with PageRank and betweenness (parallel edges counted) attached."""
-    verts = materialize(vertices(silver_rows), "vertices")
+def centrality(silver_rows: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """Vertices with PageRank and betweenness (parallel edges counted) attached.
+
+    ``players`` are the vertices to score, by default those of the silver rows.
+    """
+    verts = materialize(vertices(silver_rows) if players is None else players, "vertices")
     edges = materialize(score_edges(silver_rows).select("src", "dst", "weight"), "edges")
     pr = pagerank(verts, edges)
     bc = betweenness(verts, edges)

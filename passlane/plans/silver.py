@@ -17,9 +17,9 @@ from passlane.sources import files as file_sources
 from passlane.sources import tables
 
 
-def silver_from_events(events: DataFrame) -> DataFrame:
-    """Silver pass counts over each landed file's newest copy."""
-    return passes.pass_counts(events)
+def silver_from_events(events: DataFrame, copy_col: str | None = "delivery_id") -> DataFrame:
+    """Silver pass counts over each landed file's newest copy (``copy_col`` None: files have one copy)."""
+    return passes.pass_counts(events, copy_col=copy_col)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,22 @@ EVENT_JSON = T.StructType([
     ])),
 ])
 
+# A listed player of a lineups file, with the spells played by position.
+LINEUP_JSON = T.StructType([
+    T.StructField("team_id", T.LongType()),
+    T.StructField("team_name", T.StringType()),
+    T.StructField("player_id", T.LongType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("jersey_number", T.IntegerType()),
+    T.StructField("positions", T.ArrayType(T.StructType([
+        T.StructField("position", T.StringType()),
+        T.StructField("from_minute", T.IntegerType()),
+        T.StructField("to_minute", T.IntegerType()),
+        T.StructField("start_reason", T.StringType()),
+        T.StructField("end_reason", T.StringType()),
+    ]))),
+])
+
 MANAGER = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

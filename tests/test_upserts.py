@@ -73,8 +73,10 @@ def test_full_refresh_publishes_together_and_is_idempotent(spark, tmp_path):
 
     wh = str(tmp_path / "wh")
     first = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
-    assert {"silver", "gold", "gold_quarantine", "catalogue", "graph_vertices", "graph_edges",
-            "player_scores"} <= set(first.published)
+    assert {"silver", "gold", "gold_quarantine", "catalogue", "graph_vertices", "graph_edges"} <= set(
+        first.published)
+    players = spark.read.parquet(first.published["graph_vertices"])
+    assert players.where("pagerank_score is null or betweenness_score is null").isEmpty()
     assert first.event_files > 0
     gold_1 = spark.read.parquet(first.published["gold"]).collect()
     second = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
@@ -92,7 +94,7 @@ def test_failed_branch_publishes_nothing(spark, tmp_path, monkeypatch):
     wh = str(tmp_path / "wh")
     first = refresh.run_refresh(spark, tables_dir("sf0.001"), wh)
 
-    def broken(_silver):
+    def broken(*_):
         raise RuntimeError("scoring failed")
 
     monkeypatch.setattr(refresh, "centrality", broken)
