@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passlane.operators import pitch, players, season
+from passlane.operators import pitch, players, season, similarity
 from passlane.plans.catalogue import catalogue
 from passlane.session import default_warehouse
 from passlane.sinks.snapshots import Warehouse
@@ -21,6 +21,11 @@ def pass_completion_over_expected(spark: SparkSession, tables_dir: str) -> DataF
     return pitch.completion_over_expected(tables.raw_events(spark, tables_dir))
 
 
+def similar_passers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every player the five others who pass most alike across the pitch."""
+    return similarity.similar_players(similarity.pass_profiles(tables.raw_events(spark, tables_dir)))
+
+
 def player_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per provider player id, with every spelling and the number of namesakes."""
     return players.player_registry(tables.raw_events(spark, tables_dir), tables.raw_lineups(spark, tables_dir))

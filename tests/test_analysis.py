@@ -9,6 +9,7 @@ import pytest
 
 from compare import assert_same_rows
 from passlane.operators import pitch, players, season
+from passlane.operators.similarity import similar_players
 
 PASS = "struct<recipient:struct<id:bigint,name:string>,end_location:array<double>,height:struct<name:string>,outcome:struct<name:string>>"
 DDL = (f"event_id string, file_path string, delivery_id bigint, minute int, type struct<name:string>, "
@@ -107,3 +108,21 @@ def test_matches_without_one_clear_result_are_left_out(spark):
                                    f"file_path string, delivery_id bigint, type struct<name:string>, pass {PASS}, team struct<id:bigint>")
     assert_same_rows(season.season_table(results, events).collect(), [
         (1, 1, 1, 1, "Red", 2, 1, 1, 0, 2, 1, 4, 0, 1), (1, 1, 2, 2, "Blue", 2, 0, 1, 1, 1, 2, 1, 1, 0)])
+
+
+def test_similar_players_equal_all_pairs(spark):
+    """Many small groups, so that bounds rule some out; repeated profiles make ties."""
+    draw = np.random.default_rng(1)
+    styles = draw.integers(0, 2, (12, 192)) * draw.integers(1, 9, (12, 192))
+    profiles = [np.maximum(styles[i % 12] + draw.integers(0, 2, 192) * (i % 5 > 0), 0) for i in range(240)]
+    profiles += [np.eye(192)[0] * 3, np.eye(192)[0] * 6]
+    frame = spark.createDataFrame([(i, p.astype(float).tolist()) for i, p in enumerate(profiles)],
+                                  "player_id long, profile array<double>").repartition(3)
+    rows = np.array(profiles) / np.linalg.norm(profiles, axis=1, keepdims=True)
+    similarity = np.round(rows @ rows.T, 6)
+    want = []
+    for i, own in enumerate(similarity.tolist()):
+        best = sorted((-s, j) for j, s in enumerate(own) if j != i and s > 0)[:5]
+        want += [(i, r, j, -s) for r, (s, j) in enumerate(best, 1)]
+    assert_same_rows(similar_players(frame, group=10).collect(), want)
+    assert similar_players(frame.limit(0)).count() == 0
