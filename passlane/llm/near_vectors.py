@@ -4,13 +4,15 @@ Vectors are scaled to length one and cut in two halves with a codebook each;
 the pair of nearest codewords names a cell of a product grid. A vector looks
 for its neighbours in the cells nearest to it: for each half, the distance
 to a cell is that to the border where the cell's codeword takes over. The
-walk through the grid, nearest cells first, ends where the share of possible
-neighbours still ahead has sunk below what the target recall allows. All
-vectors met on the way are checked by their exact cosine.
+walk merges the two sorted lists of distances, so it meets the grid's cells
+nearest first without looking at the others. It ends where the share of
+possible neighbours still ahead has sunk below what the target recall allows.
+All vectors met on the way are checked by their exact cosine.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,33 +66,47 @@ class MultiIndex:
         length = np.linalg.norm(away, axis=1, keepdims=True)
         away = np.divide(away, length, out=np.zeros_like(away), where=length > 0)
         moved = threshold * sample + np.sqrt(1 - threshold ** 2) * away
-        needed = self.borders(sample)[np.arange(len(sample)), self.cells(moved)]
+        needed = sum(border[np.arange(len(sample)), words] for border, words in
+                     zip(self.borders(sample), self.codewords(moved)))
         self.reach = float(np.quantile(needed, TARGET_RECALL))
 
     def halves(self, vectors: np.ndarray) -> list[np.ndarray]:
         return [squared_distances(part, words) for part, words in
                 zip((vectors[:, :self.half], vectors[:, self.half:]), self.books)]
 
+    def codewords(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The nearest codeword of each half."""
+        return [distance.argmin(1) for distance in self.halves(vectors)]
+
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        left, right = self.halves(vectors)
-        return left.argmin(1) * len(self.books[1]) + right.argmin(1)
+        left, right = self.codewords(vectors)
+        return left * len(self.books[1]) + right
 
-    def borders(self, vectors: np.ndarray) -> np.ndarray:
-        """Squared distance from each vector to each cell of the grid."""
+    def borders(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """For each half, the squared distance from each vector to where each codeword takes over."""
         found = []
         for distance, words in zip(self.halves(vectors), self.books):
             own = distance.argmin(1)
             apart = np.sqrt(np.maximum(squared_distances(words, words), 0))[own]
             beyond = distance - distance.min(1, keepdims=True)
             found.append(np.divide(beyond, 2 * apart, out=np.zeros_like(beyond), where=apart > 1e-9) ** 2)
-        return (found[0][:, :, None] + found[1][:, None, :]).reshape(len(vectors), -1)
-
-    def walk(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The cells that each vector visits, nearest first; its own is always among them."""
-        borders = self.borders(vectors)
-        order = np.argsort(borders, 1, kind="stable")
-        visited = (borders <= max(self.reach, 0)).sum(1)
-        return [cells[:n] for cells, n in zip(order, np.maximum(visited, 1))]
+        return found
+
+    def walk(self, vector: np.ndarray) -> list[int]:
+        """The cells that a vector visits, nearest first; its own is the first or as near as it."""
+        left, right = (border[0] for border in self.borders(vector[None]))
+        left_order, right_order = np.argsort(left, kind="stable").tolist(), np.argsort(right, kind="stable").tolist()
+        left, right = np.sort(left).tolist(), np.sort(right).tolist()
+        ahead, found, limit = [(left[0] + right[0], 0, 0)], [], max(self.reach, 0.0)
+        while ahead and ahead[0][0] <= limit:
+            _, i, j = heapq.heappop(ahead)
+            found.append(left_order[i] * len(right) + right_order[j])
+            # Every cell has one way to it: along the right half, from the row's first cell.
+            if j + 1 < len(right):
+                heapq.heappush(ahead, (left[i] + right[j + 1], i, j + 1))
+            if j == 0 and i + 1 < len(left):
+                heapq.heappush(ahead, (left[i + 1] + right[0], i + 1, 0))
+        return found
 
 
 def star_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
@@ -112,21 +128,28 @@ def star_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[
 
 
 def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Count each visitor's links among the residents and return links that join their groups."""
+    """Count links between visitors and residents and return links that join their groups.
+
+    A visitor counts its links among the residents. A resident counts those
+    with visitors whose own cell its walk leaves out, since they meet only here.
+    """
     vectors = unit(np.stack(group["vector"].to_numpy()).astype(np.float64))
-    ids, resident = group["id"].to_numpy(), group["resident"].to_numpy(bool)
+    ids, resident, copies = group["id"].to_numpy(), group["resident"].to_numpy(bool), group["copies"].to_numpy()
     left, right = ids[~resident], ids[resident]
     linked = (vectors[~resident] @ vectors[resident].T >= threshold) & (left[:, None] != right)
-    counts = linked @ group["copies"].to_numpy()[resident]
-    some = counts > 0
+    homes, home = np.unique(group["own"].to_numpy()[~resident], return_inverse=True)
+    walks = group["walk"].to_numpy()[resident]
+    returned = np.array([np.isin(homes, walk) for walk in walks]).reshape(len(right), len(homes))
+    counts = np.append(linked @ copies[resident], copies[~resident] @ (linked & ~returned[:, home].T))
+    some, ids = counts > 0, np.append(left, right)
     pairs = star_links(linked, left, right)
     return pd.DataFrame({
-        "a": np.append(left[some], [a for a, _ in pairs]).astype(np.int64),
+        "a": np.append(ids[some], [a for a, _ in pairs]).astype(np.int64),
         "b": pd.array([None] * int(some.sum()) + [b for _, b in pairs], "Int64"),
         "n": pd.array([*counts[some].tolist(), *[None] * len(pairs)], "Int64")})
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, per_cell: int = VECTORS_PER_CELL) -> DataFrame:
     """Link vectors of equal label whose cosine is ``threshold`` or more.
 
     ``vectors`` has ``vec_id, embedding, label``. Returns one row per row:
@@ -134,7 +157,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     (the smallest id reachable by links) and ``kept`` (true for that vector).
     A null label or id, and a vector that is null, empty, all zero or holds
     null or non-finite values, link with nothing; nor do vectors of different
-    length. Other columns are not read.
+    length. Rows that share an id count as vectors of their own. The grid has
+    a cell for about ``per_cell`` vectors of the largest label. Other columns
+    are not read.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -150,7 +175,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     for row in sizes:
         drawn = (classes.where(F.size("vector") == row.width).orderBy(F.xxhash64("id")).limit(MAX_SAMPLE)
                  .select("vector").toPandas()["vector"])
-        grid = max(1, round((row.largest / VECTORS_PER_CELL) ** 0.5))
+        grid = max(1, round((row.largest / per_cell) ** 0.5))
         indexes[row.width] = MultiIndex(unit(np.stack(drawn.to_numpy())), grid, threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +185,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 one = unit(np.array([vector.values.to_numpy()]))
                 index = indexes[one.shape[1]]
                 cells.append(int(index.cells(one)[0]))
-                walks.append(index.walk(one)[0].tolist())
+                walks.append(index.walk(one[0]))
             yield pa.record_batch([*batch.columns, pa.array(cells, pa.int64()), pa.array(walks, pa.list_(pa.int64()))],
                                   [*batch.schema.names, "cell", "walk"])
 
@@ -169,13 +194,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     placed = materialize(classes.mapInArrow(place, schema), "cells")
     bucket = ["label", "width", "cell"]
     member = placed.withColumn("width", F.size("vector"))
-    residents, visits = member.drop("walk"), member.drop("cell").withColumn("cell", F.explode("walk")).drop("walk")
+    member = member.withColumn("own", F.col("cell"))
+    residents = member
+    visits = member.withColumn("cell", F.explode("walk")).withColumn("walk", F.lit(None).cast("array<long>"))
     # Crowded cells are split both ways; every visitor still meets every resident once.
     blocks = (residents.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK).alias("homes"))
               .join(visits.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK).alias("guests")), bucket))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = [*bucket, "home", "guest", "id", "copies", "vector", "resident"]
+    columns = [*bucket, "home", "guest", "id", "copies", "vector", "own", "walk", "resident"]
     met = (residents.join(blocks, bucket).withColumn("home", own("homes")).withColumn("guest", every("guests"))
            .withColumn("resident", F.lit(True)).select(*columns)
            .union(visits.join(blocks, bucket).withColumn("guest", own("guests")).withColumn("home", every("homes"))

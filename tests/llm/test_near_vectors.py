@@ -44,6 +44,29 @@ def test_links_equal_all_pairs(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_many_cells_find_planted_pairs_on_both_sides(spark):
+    """Small groups around 1500 centres, most of them just above the least cosine, in a grid of about 100 cells."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(1500, 24))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    away = rng.normal(size=centres.shape)
+    away -= (away * centres).sum(1, keepdims=True) * centres
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = np.vstack([centres, 0.94 * centres + np.sqrt(1 - 0.94 ** 2) * away])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int").repartition(4)
+    found = {r.vec_id: r for r in near_vectors(table, per_cell=30).collect()}
+    linked = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(linked, False)
+    assert all(found[i].n_links <= n for i, n in enumerate(linked.sum(1)))
+    assert sum(r.n_links for r in found.values()) >= 0.98 * linked.sum()
+    # Where a vector has one link, its partner counts it too.
+    for i in np.flatnonzero(linked.sum(1) == 1):
+        j = int(linked[i].argmax())
+        if linked[j].sum() == 1:
+            assert found[i].n_links == found[j].n_links
+
+
 def test_recall_on_the_embeddings_table(spark):
     folder = tables_dir("sf0.1")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select(
