@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passlane.llm.linking import connected, in_blocks
@@ -34,6 +34,8 @@ SLOTS = 64
 # Four slots a band: texts at similarity 0.85 miss all 16 bands once in 140,000 pairs.
 BAND_SLOTS = 4
 BLOCK = 200
+# Bits of the table that picks, within a scan, the documents that share a bucket.
+MEMBER_BITS = 1 << 26
 SLOT_STARTS = np.arange(SLOTS, dtype=U) << U(58)
 
 
@@ -89,8 +91,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "mark": pa.array(marks, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def membership(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit set for the hash of every ``doc_id`` in ``ids``."""
+    place = ids.select(_place("doc_id").alias("p"))
+    found = place.groupBy(F.bitmap_bucket_number("p").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()  # 4 KB a part
+    table = np.zeros(MEMBER_BITS // 8, np.uint8)
+    for part, bits in found:
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def _place(column: str) -> Column:
+    """The place of an id's hash, counted from 1 as Spark's bitmaps do."""
+    return F.pmod(F.xxhash64(column), F.lit(MEMBER_BITS)) + 1
+
+
+def _sets(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        place = batch["place"].to_numpy() - 1
+        batch = batch.filter(pa.array(members[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
         for start in range(0, len(batch), 500):
             some = batch.slice(start, 500)
             yield pa.record_batch({"doc_id": some["doc_id"], "elements": pa.array(
@@ -159,10 +179,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
              .where("members > 1"))
     shared = materialize(entries.join(heads, ["band", "key"]), "buckets")
 
-    wanted = shared.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id long, elements array<long>").groupBy("doc_id").agg(F.first("elements").alias("elements")),
-        "shingle-sets")
+    # A few others pass the table too; the joins below drop their sets.
+    members = membership(shared.select(F.col("id").alias("doc_id")))
+    sets = materialize(texts.withColumn("place", _place("doc_id")).mapInArrow(
+        lambda batches: _sets(batches, members), "doc_id long, elements array<long>")
+        .groupBy("doc_id").agg(F.first("elements").alias("elements")), "shingle-sets")
     common = F.size(F.array_intersect("x", "y"))
     to_heads = (shared.where("id != head").select("id", "head").distinct()
                 .join(sets.select(F.col("doc_id").alias("id"), F.col("elements").alias("x")), "id")
