@@ -25,6 +25,12 @@ def filter_event_type(events: DataFrame, name: str = "Pass") -> DataFrame:
     return events.where(F.col("type.name") == F.lit(name))
 
 
+def file_report(events: DataFrame) -> DataFrame:
+    """One row: event files read, and those without a single typed event."""
+    per_file = events.groupBy("file_path").agg(F.count("type.name").alias("typed"))
+    return per_file.agg(F.count("*").alias("event_files"), F.count_if(F.col("typed") == 0).alias("unreadable_files"))
+
+
 def completed_passes(events: DataFrame) -> DataFrame:
     """Pass events whose whole ``pass.outcome`` is null; a recipient is not required."""
     return events.where(completed_pass())

@@ -17,6 +17,7 @@ from passlane.operators import matches as M
 from passlane.operators import reports, upserts
 from passlane.operators.passes import file_match_ids
 from passlane.schemas import CATALOGUE_FIELDS
+from passlane.sinks.snapshots import Warehouse, tables_warehouse
 from passlane.sources import tables
 
 
@@ -36,9 +37,29 @@ def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
                             tables.raw_matches(spark, tables_dir))
 
 
-def match_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored catalogue with every landed usable match record upserted."""
-    return catalogue(spark, tables_dir)
+def stage_catalogue(wh: Warehouse, records: DataFrame, stored: DataFrame,
+                    order_col: str = "delivery_id") -> dict[str, int]:
+    """Stage the catalogue with the usable records upserted, the skipped records, and a report.
+
+    ``stored`` is the table before its first publication. Returns the report:
+    matches inserted, modified and unchanged.
+    """
+    target, batch = wh.read("catalogue", stored), catalogue_batch(records, order_col)
+    wh.stage("catalogue_skipped", records.where(~M.usable_id()))
+    wh.stage("catalogue", upserts.upsert(target, batch, ["match_id"]))
+    report = upserts.upsert_stats(target, batch, ["match_id"], [c for c in CATALOGUE_FIELDS if c != "match_id"])
+    return wh.spark.read.parquet(wh.stage("catalogue_report", report)).first().asDict()
+
+
+def match_catalogue_upsert(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The catalogue with every landed usable match record upserted.
+
+    Publishes ``catalogue``, ``catalogue_skipped`` (records without a usable
+    id) and ``catalogue_report`` in one commit.
+    """
+    wh = tables_warehouse(spark, tables_dir, warehouse)
+    stage_catalogue(wh, tables.raw_matches(spark, tables_dir), tables.stored_match_docs(spark, tables_dir))
+    return wh.commit_and_read("catalogue")
 
 
 def catalogue_upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

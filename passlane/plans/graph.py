@@ -17,6 +17,7 @@ from passlane.operators.betweenness import betweenness
 from passlane.operators.pagerank import pagerank
 from passlane.plans.silver import shared_silver
 from passlane.session import materialize
+from passlane.sinks.snapshots import tables_warehouse
 from passlane.sources import tables
 
 
@@ -62,9 +63,18 @@ def player_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vertices(silver(spark, tables_dir))
 
 
-def player_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The edge table: one weighted edge per passer, recipient and match."""
-    return G.pass_graph_edges(silver(spark, tables_dir))
+def player_graph_build(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The edge table: one weighted edge per passer, recipient and match.
+
+    Publishes ``graph_edges``, ``graph_vertices`` (players keep the scores
+    stored for them) and ``graph_edge_key_violations`` in one commit.
+    """
+    s, wh = silver(spark, tables_dir), tables_warehouse(spark, tables_dir, warehouse)
+    players, scored = vertices(s), wh.read("graph_vertices")
+    wh.stage("graph_vertices", players if scored is None else G.attach_scores(players, scored.drop("team")))
+    wh.stage("graph_edges", G.pass_graph_edges(s))
+    wh.stage("graph_edge_key_violations", G.repeated_edge_keys(s))
+    return wh.commit_and_read("graph_edges")
 
 
 def stored_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +101,7 @@ def merge_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored edges upserted with the incoming edges (weights replaced)."""
-    return G.merge_edges(stored_edges(spark, tables_dir), player_graph_build(spark, tables_dir))
+    return G.merge_edges(stored_edges(spark, tables_dir), G.pass_graph_edges(silver(spark, tables_dir)))
 
 
 def dropped_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +138,11 @@ def betweenness_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return betweenness(vertices(s), score_edges(s), collapse_parallel=True)
 
 
-def player_centrality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vertex with its PageRank and betweenness."""
-    return centrality(silver(spark, tables_dir))
+def player_centrality_scores(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every vertex with its PageRank and betweenness, published as ``graph_vertices``."""
+    wh = tables_warehouse(spark, tables_dir, warehouse)
+    wh.stage("graph_vertices", centrality(silver(spark, tables_dir)))
+    return wh.commit_and_read("graph_vertices")
 
 
 def top_players_leaderboard(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -156,7 +168,7 @@ def team_leaderboard(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
 
 def players_of_team(spark: SparkSession, tables_dir: str, team: str | None = None) -> DataFrame:
     """Scored players of one team (by default the team of the top PageRank player)."""
-    scored = materialize(player_centrality_scores(spark, tables_dir), "centrality")
+    scored = materialize(centrality(silver(spark, tables_dir)), "centrality")
     if team is None:
         top = ranking.top_k(scored.where(F.col("team").isNotNull()), "pagerank_score", 1).first()
         team = top["team"] if top else None

@@ -1,7 +1,8 @@
 """Silver jobs: completed-pass counts and the checks made on them.
 
 Each job is a function of ``(spark, tables_dir)`` reading the landed tables
-under ``tables_dir`` and returning a DataFrame; nothing is collected.
+under ``tables_dir`` and returning a DataFrame; nothing is collected. Jobs
+that publish also take the warehouse's folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from passlane.operators import keys, passes, reports
 from passlane.schemas import GOLD_KEY
 from passlane.session import materialize
 from passlane.sinks import files as file_sinks
-from passlane.sinks.snapshots import fresh_folder
+from passlane.sinks.snapshots import Warehouse, fresh_folder, tables_warehouse
 from passlane.sources import files as file_sources
 from passlane.sources import tables
 
@@ -35,9 +36,27 @@ def shared_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(silver(spark, tables_dir), "silver")
 
 
-def silver_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed passes per match, passer, recipient and team over the current event files."""
-    return silver(spark, tables_dir)
+def stage_silver(wh: Warehouse, events: DataFrame, copy_col: str | None = "delivery_id") -> DataFrame:
+    """Stage a new silver version and return it as written."""
+    return wh.spark.read.parquet(wh.stage("silver", silver_from_events(events, copy_col)))
+
+
+def export_silver(wh: Warehouse, silver_rows: DataFrame) -> None:
+    """Write the run's CSV copy of silver, for loaders that only read text."""
+    file_sinks.write_passes_csv(silver_rows, f"{wh.root}/exports/silver_csv/run-{wh.run_id}")
+
+
+def silver_pass_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Completed passes per match, passer, recipient and team over the current event files.
+
+    Publishes ``silver`` with a CSV copy, and in ``silver_report`` how many
+    event files were read and how many of them hold no row with a type, so
+    nothing that could be counted.
+    """
+    wh, events = tables_warehouse(spark, tables_dir, warehouse), tables.raw_events(spark, tables_dir)
+    export_silver(wh, stage_silver(wh, events))
+    wh.stage("silver_report", passes.file_report(events))
+    return wh.commit_and_read("silver")
 
 
 def completed_pass_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,10 +75,12 @@ def silver_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "match_id", "passer", "recipient", "rows", "reason")
 
 
-def null_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows a gold load cannot accept, with the reason."""
+def null_key_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Silver rows a gold load cannot accept, with the reason, published as ``gold_quarantine``."""
     _, quarantined = keys.split_valid(shared_silver(spark, tables_dir), GOLD_KEY)
-    return quarantined
+    wh = tables_warehouse(spark, tables_dir, warehouse)
+    wh.stage("gold_quarantine", quarantined)
+    return wh.commit_and_read("gold_quarantine")
 
 
 def silver_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_silver_scan_is_pruned_and_filtered(spark):
-    plan = _plan(silver.silver_pass_counts(spark, tables_dir("sf0.01")))
+    plan = _plan(silver.silver(spark, tables_dir("sf0.01")))
     assert "EqualTo(type.name,Pass)" in plan and "IsNull(pass.outcome)" in plan
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
     assert schemas, plan
@@ -26,7 +26,7 @@ def test_silver_scan_is_pruned_and_filtered(spark):
 
 
 def test_silver_shuffles_pass_rows_once(spark):
-    plan = _plan(silver.silver_pass_counts(spark, tables_dir("sf0.01")))
+    plan = _plan(silver.silver(spark, tables_dir("sf0.01")))
     # One exchange for the newest copy per file (two columns), one for the pass counts.
     assert plan.count("Exchange hashpartitioning") == 2
 
