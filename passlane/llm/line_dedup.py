@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passlane.llm.linking import in_blocks
-from passlane.llm.near_duplicates import common_elements
+from passlane.llm.near_duplicates import are_members, common_elements, member_place, membership
 from passlane.llm.words import U, Words, mix, words_of
 from passlane.session import materialize
 from passlane.sources.tables import read_table
@@ -36,7 +36,7 @@ FREQUENCY_BUCKETS = 1 << 22
 PART = 1 << 16
 LINES_PER_PACK = 400_000
 BLOCK = 200
-ENTRY = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4"), ("mark", "<u4")])
+ENTRY = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4"), ("mark", "<u8")])
 
 
 def line_tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def prefix_entries(batch: pa.RecordBatch, frequencies: np.ndarray) -> np.ndarray
         entries = np.zeros(kept.sum(), ENTRY)
         place = words.row + line[kept]
         for name, values in (("token", tokens[kept]), ("doc_id", doc_ids[row[place]]), ("line", number[place]),
-                             ("size", size[kept]), ("at", at[kept]), ("mark", marks[kept] >> U(32))):
+                             ("size", size[kept]), ("at", at[kept]), ("mark", marks[kept])):
             entries[name] = values
         out.append(entries)
     return np.concatenate(out) if out else np.zeros(0, ENTRY)
@@ -199,11 +199,10 @@ def shared_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             .mapInArrow(pack, "owner int, settled boolean, entries binary").groupBy("owner").applyInArrow(meet, ROWS))
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _line_sets(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted = batch["lines"].to_pylist()
         lines, row, number = lines_of(batch["text"])
-        chosen = np.array([n in wanted[r] for r, n in zip(row.tolist(), number.tolist())], bool)
+        chosen = are_members(batch["places"].flatten(), members)
         doc_ids, row, number = batch["doc_id"].to_numpy(), row[chosen], number[chosen]
         for words in words_of(lines.filter(pa.array(chosen))):
             tokens, line = ordered_tokens(words, frequencies)
@@ -231,9 +230,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     heads = near.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("head"), F.count("*").alias("members"),
                                       F.bit_xor(F.xxhash64("id")).alias("member_mark"))
     met = materialize(near.join(heads, "token"), "met-lines")
-    wanted = met.select("id.doc_id", "id.line").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    sets = materialize(docs.select("doc_id", "text").join(materialize(wanted, "wanted-lines"), "doc_id").mapInArrow(
-        lambda b: _line_sets(b, frequencies), "doc_id long, line int, elements array<long>")
+    # The scan picks the lines by a table of fixed size, so texts are not shuffled; the joins below drop chance hits.
+    members = membership(met.select(F.xxhash64("id.doc_id", "id.line").alias("doc_id")))
+    line_feeds = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    places = F.transform(F.sequence(F.lit(0), line_feeds), lambda i: member_place(F.xxhash64("doc_id", i)))
+    sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+                       .withColumn("places", places).mapInArrow(
+        lambda b: _line_sets(b, frequencies, members), "doc_id long, line int, elements array<long>")
         .dropDuplicates(["doc_id", "line"]), "line-sets").select(F.struct("doc_id", "line").alias("id"), "elements")
 
     def enough(common: Column, a: Column, b: Column) -> Column:
@@ -264,6 +267,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return equal.union(found.select("id.doc_id", "id.line")).union(others).distinct()
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the others, told apart within the scan."""
+    members = membership(ids)
+    placed = docs.select(F.struct("*").alias("doc"), member_place(F.col("doc_id").cast("long")).alias("place"))
+
+    def part(inside: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(are_members(batch["place"], members) == inside))
+        return placed.mapInArrow(pick, placed.schema).select("doc.*")
+
+    return part(True), part(False)
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Drop from ``text`` every line that shares 80 of 100 five-word runs or more with an earlier line.
 
@@ -272,13 +289,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     fewer than five words always stay, null texts stay null, and rows without
     an id are left as they are. Rows that repeat an id count as one document.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_list("line").alias("gone_lines"))
+    gone = materialize(repeated_lines(docs).groupBy(F.col("doc_id").alias("gone_from")).agg(
+        F.collect_list("line").alias("gone_lines")), "repeated-lines")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
     columns = [c for c in docs.columns if c != "n_removed"]
-    joined = docs.select(*columns).join(gone, docs["doc_id"] == F.col("gone_from"), "left")
+    # Only texts that lose lines travel to the join.
+    touched, whole = split_by_id(docs.select(*columns), gone.select(F.col("gone_from").alias("doc_id")))
+    joined = touched.join(gone, touched["doc_id"] == F.col("gone_from"), "left")
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept).alias("text")
     removed = F.when(F.col("gone_lines").isNull(), 0).otherwise(F.size("gone_lines")).cast("long").alias("n_removed")
-    return joined.select(*(text if c == "text" else docs[c] for c in columns), removed)
+    return joined.select(*(text if c == "text" else touched[c] for c in columns), removed).union(
+        whole.withColumn("n_removed", F.lit(0).cast("long")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def membership(ids: DataFrame) -> np.ndarray:
     """A table of fixed size with a bit set for the hash of every ``doc_id`` in ``ids``."""
-    place = ids.select(_place("doc_id").alias("p"))
+    place = ids.select(member_place("doc_id").alias("p"))
     found = place.groupBy(F.bitmap_bucket_number("p").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()  # 4 KB a part
     table = np.zeros(MEMBER_BITS // 8, np.uint8)
@@ -102,15 +102,20 @@ def membership(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def _place(column: str) -> Column:
+def member_place(column: Column | str) -> Column:
     """The place of an id's hash, counted from 1 as Spark's bitmaps do."""
     return F.pmod(F.xxhash64(column), F.lit(MEMBER_BITS)) + 1
 
 
+def are_members(places: pa.Array, members: np.ndarray) -> np.ndarray:
+    """Whether the bit of each place is set; also true for a few others that share a bit."""
+    place = places.to_numpy() - 1
+    return members[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+
 def _sets(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        place = batch["place"].to_numpy() - 1
-        batch = batch.filter(pa.array(members[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
+        batch = batch.filter(pa.array(are_members(batch["place"], members)))
         for start in range(0, len(batch), 500):
             some = batch.slice(start, 500)
             yield pa.record_batch({"doc_id": some["doc_id"], "elements": pa.array(
@@ -181,7 +186,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # A few others pass the table too; the joins below drop their sets.
     members = membership(shared.select(F.col("id").alias("doc_id")))
-    sets = materialize(texts.withColumn("place", _place("doc_id")).mapInArrow(
+    sets = materialize(texts.withColumn("place", member_place("doc_id")).mapInArrow(
         lambda batches: _sets(batches, members), "doc_id long, elements array<long>")
         .groupBy("doc_id").agg(F.first("elements").alias("elements")), "shingle-sets")
     common = F.size(F.array_intersect("x", "y"))
