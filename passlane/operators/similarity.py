@@ -96,18 +96,19 @@ def similar_players(profiles: DataFrame, k: int = 5, group: int = GROUP) -> Data
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at, radius = groups["pivot"].to_numpy(), groups["radius"].to_numpy()
-        for players in batches:
+        for players in (batch[i:i + GROUP] for batch in batches for i in range(0, len(batch), GROUP)):
             nearest_member = np.maximum(angles(unit_rows(players["profile"]), pivots)[:, at] - radius, 0)
             possible = np.cos(nearest_member) + 2e-6 >= players["least"].fillna(0).to_numpy()[:, None]
             possible &= ((players["pivot"].to_numpy()[:, None] != at)
                          | (players["part"].to_numpy()[:, None] != groups["part"].to_numpy()))
             row, group_row = np.nonzero(possible)
-            yield pd.DataFrame({"player_id": players["player_id"].to_numpy()[row],
-                                "profile": players["profile"].to_numpy()[row], "pivot": at[group_row],
+            yield pd.DataFrame({"player_id": players["player_id"].to_numpy()[row], "pivot": at[group_row],
                                 "part": groups["part"].to_numpy()[group_row]})
 
     visits = (placed.join(reach, "player_id", "left").select("player_id", "profile", "pivot", "part", "least")
-              .mapInPandas(visit, "player_id long, profile array<double>, pivot int, part int"))
+              .mapInPandas(visit, "player_id long, pivot int, part int"))
+    # A player visits many groups; the copies of the profile are made by the join, not held in Python.
+    visits = visits.join(profiles, "player_id").select("player_id", "profile", "pivot", "part")
     # Visitors of one group are dealt too; each deal has its own copy of the group.
     deals = max(1, n_pivots // 8)
     visits = visits.withColumn("deal", F.pmod(F.xxhash64("player_id"), F.lit(deals)).cast("int"))

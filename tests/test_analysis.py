@@ -126,3 +126,11 @@ def test_similar_players_equal_all_pairs(spark):
         want += [(i, r, j, -s) for r, (s, j) in enumerate(best, 1)]
     assert_same_rows(similar_players(frame, group=10).collect(), want)
     assert similar_players(frame.limit(0)).count() == 0
+
+
+def test_visits_carry_no_profiles_through_python(spark):
+    frame = spark.createDataFrame([(i, [float(i % 7 + 1)] + [1.0] * 191) for i in range(40)],
+                                  "player_id long, profile array<double>")
+    plan = similar_players(frame, group=10)._jdf.queryExecution().optimizedPlan().toString()
+    made = [line.rsplit("[", 1)[1] for line in plan.splitlines() if "MapInPandas visit" in line]
+    assert made and not any("profile" in columns for columns in made)
