@@ -101,6 +101,23 @@ def test_hub_and_separate_components(spark):
     assert bc == pytest.approx({**dict.fromkeys(spokes, 0), "hub": 12 * 11, "a": 0, "b": 1, "c": 0})
 
 
+def test_levels_are_not_broadcast(spark, monkeypatch):
+    from passlane.operators import betweenness as module
+
+    plans = []
+
+    def recorded(df, name="table"):
+        if name.startswith("bfs"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    materialize = module.materialize
+    monkeypatch.setattr(module, "materialize", recorded)
+    verts, edges = _graph_df(spark, [("A", "B", 1.0), ("B", "C", 1.0), ("C", "D", 1.0)], ["A", "B", "C", "D"])
+    assert {r.id: r.betweenness_score for r in betweenness(verts, edges).collect()} == {"A": 0, "B": 2, "C": 2, "D": 0}
+    assert len(plans) > 4 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_grouped_scores_equal_separate_runs(spark):
     edges = [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 1.0), ("A", "C", 1.0)]
     v, e = _graph_df(spark, edges, "ABC")
