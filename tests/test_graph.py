@@ -118,6 +118,24 @@ def test_levels_are_not_broadcast(spark, monkeypatch):
     assert len(plans) > 4 and not any("BroadcastHashJoin" in plan for plan in plans)
 
 
+def test_pagerank_rounds_are_not_broadcast(spark, monkeypatch):
+    from passlane.operators import pagerank as module
+
+    plans = []
+
+    def recorded(df, name="table"):
+        if name == "inflow":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    materialize = module.materialize
+    monkeypatch.setattr(module, "materialize", recorded)
+    verts, edges = _graph_df(spark, [("A", "B", 1.0), ("B", "C", 1.0)], ["A", "B", "C"])
+    scores = {r.id: r.pagerank_score for r in pagerank(verts, edges).collect()}
+    assert scores == pytest.approx({"A": 0.15, "B": 0.2775, "C": 0.385875})
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_grouped_scores_equal_separate_runs(spark):
     edges = [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 1.0), ("A", "C", 1.0)]
     v, e = _graph_df(spark, edges, "ABC")
