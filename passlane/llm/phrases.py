@@ -107,12 +107,18 @@ def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int
 
     def send(held: list[np.ndarray]) -> pa.RecordBatch:
         """A part's buckets as bits, with the counts of those that occur repeatedly."""
-        keys = np.sort(np.concatenate(held))
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, counts = keys[heads], np.minimum(np.diff(np.append(heads, len(keys))), least).astype(size)
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        # Fewer than 2**32 keys are held, so half the usual width numbers them.
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).astype(np.uint32)
+        counts = np.minimum(np.diff(heads, append=np.uint32(len(keys))), least).astype(size)
+        keys = keys[heads]
+        del heads
         present = np.zeros(n_parts * part_size, bool)
         present[keys] = True
         bits = np.packbits(present).reshape(n_parts, -1)
+        del present
         repeated = counts > 1
         keys, counts = keys[repeated], counts[repeated]
         edges = np.searchsorted(keys, np.arange(n_parts + 1, dtype=np.int64) * part_size)
@@ -132,7 +138,7 @@ def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int
                     n += len(held[-1])
                 if n > KEYS_HELD:
                     yield send(held)
-                    held, n = [], 0
+                    n = 0
         if n:
             yield send(held)
 
@@ -150,7 +156,7 @@ def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int
     parts = (docs.select("text").mapInArrow(count, "part int, present binary, buckets binary, counts binary")
              .repartition("part").mapInArrow(add, "part int, bits binary"))
     bits = np.zeros((n_parts, part_size // 8), np.uint8)
-    for row in parts.collect():  # a bit per bucket
+    for row in materialize(parts, "frequent-buckets").collect():  # a bit per bucket
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
 
