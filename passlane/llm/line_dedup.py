@@ -98,7 +98,7 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
     parts = (docs.select("text").mapInArrow(count, "part int, buckets binary, counts binary").repartition("part")
              .mapInArrow(add, "part int, orders binary"))
     orders = np.zeros(FREQUENCY_BUCKETS, np.uint8)
-    for row in parts.collect():  # one byte per bucket
+    for row in materialize(parts, "token-frequencies").collect():  # one byte per bucket
         orders[row.part * PART:(row.part + 1) * PART] = np.frombuffer(row.orders, np.uint8)
     return np.minimum(orders, 63)
 
@@ -142,11 +142,19 @@ def equal_lines(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     same = np.zeros(len(entries), bool)
     same[1:] = np.logical_and.reduce([entries[c][1:] == entries[c][:-1] for c in ("token", "size", "mark")])
     heads = np.maximum.accumulate(np.where(same, 0, np.arange(len(entries))))
-    first = entries[heads]
-    later = same & ((entries["doc_id"] != first["doc_id"]) | (entries["line"] != first["line"]))
+    later = same & np.logical_or.reduce([entries[c] != entries[c][heads] for c in ("doc_id", "line")])
     return entries[~same], entries[later]
 
 
+def packed(entries: np.ndarray) -> bytes:
+    """The first bytes of all entries, then the second ones and so on: high bytes are mostly alike and compress well."""
+    return np.ascontiguousarray(entries).view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(ENTRY.itemsize, -1).T).reshape(-1).view(ENTRY)
+
+
 def _rows(entries: np.ndarray, settled: bool) -> pa.RecordBatch:
     columns = {name: entries[name].copy() for name in ("doc_id", "line", "size", "at")}
     return pa.record_batch({"token": entries["token"].astype(np.int64), **columns,
@@ -165,16 +173,20 @@ def shared_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
         def send() -> Iterator[pa.RecordBatch]:
             # Copies within the task are settled here, so a common line travels once per pack.
-            entries, later = equal_lines(np.concatenate(held))
+            together = np.concatenate(held)
+            held.clear()
+            entries, later = equal_lines(together)
+            del together
             later = later[later["at"] == 0]
             owner = ((mix(entries["token"]) >> U(32)) * U(ranges) >> U(32)).astype(np.int64)
             order = np.argsort(owner, kind="stable")
             edges = np.searchsorted(owner[order], np.arange(ranges + 1))
-            packs = [(r, False, entries[order[a:b]]) for r, (a, b) in enumerate(zip(edges, edges[1:]))]
-            packs += [(r, True, later[r::ranges]) for r in range(ranges)]
-            owners, settled, packed = zip(*((r, s, e.tobytes()) for r, s, e in packs if len(e)))
-            yield pa.record_batch({"owner": pa.array(owners, pa.int32()), "settled": pa.array(settled),
-                                   "entries": pa.array(packed, pa.binary())})
+            for r, (a, b) in enumerate(zip(edges, edges[1:])):
+                packs = [(s, packed(e)) for s, e in ((False, entries[order[a:b]]), (True, later[r::ranges])) if len(e)]
+                if packs:
+                    settled, data = zip(*packs)
+                    yield pa.record_batch({"owner": pa.array([r] * len(packs), pa.int32()), "settled": pa.array(settled),
+                                           "entries": pa.array(data, pa.binary())})
 
         for batch in batches:
             for start in range(0, len(batch), 1000):
@@ -182,13 +194,13 @@ def shared_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 n += len(held[-1])
                 if n > 8 * LINES_PER_PACK:
                     yield from send()
-                    held, n = [], 0
+                    n = 0
         if n:
             yield from send()
 
     def meet(group: pa.Table) -> pa.Table:
         settled = group["settled"].to_numpy()
-        packs = [np.frombuffer(e.as_py(), ENTRY) for e in group["entries"]]
+        packs = [unpacked(e.as_py()) for e in group["entries"]]
         done = [p for p, s in zip(packs, settled) if s]
         entries, later = equal_lines(np.concatenate([np.zeros(0, ENTRY), *(p for p, s in zip(packs, settled) if not s)]))
         same = entries["token"][1:] == entries["token"][:-1]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
-from passlane.llm.line_dedup import remove_repeated_lines
+import numpy as np
+
+from passlane.llm.line_dedup import ENTRY, packed, remove_repeated_lines, unpacked
 
 
 def tokens(line):
@@ -54,3 +57,12 @@ def test_odd_tables(spark):
     found = sorted((r.doc_id or 0, r.text, r.n_removed) for r in remove_repeated_lines(docs).collect())
     assert found == [(0, same, 0), (1, same, 0), (1, same, 0), (2, "", 1), (3, "w " * 100_000, 0)]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_packed_entries_come_back_and_compress():
+    entries = np.zeros(5000, ENTRY)
+    draw = np.random.default_rng(1)
+    for name, most in (("token", 1 << 62), ("doc_id", 200_000), ("line", 60), ("size", 40), ("at", 8), ("mark", 1 << 62)):
+        entries[name] = draw.integers(0, most, len(entries))
+    assert (unpacked(packed(entries)) == entries).all()
+    assert len(zlib.compress(packed(entries), 1)) < 0.9 * len(zlib.compress(entries.tobytes(), 1))
