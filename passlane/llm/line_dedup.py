@@ -36,6 +36,8 @@ FREQUENCY_BUCKETS = 1 << 22
 PART = 1 << 16
 LINES_PER_PACK = 400_000
 BLOCK = 200
+# So many lines of similar length are looked at for a possible match before full sets are compared.
+NEIGHBOURS = 32
 ENTRY = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4"), ("mark", "<u8")])
 
 
@@ -68,16 +70,10 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
     times more than an even share of all tokens, whatever the corpus size.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, n = np.zeros(FREQUENCY_BUCKETS, np.int64), [], 0
+        total = np.zeros(FREQUENCY_BUCKETS, np.uint32)
         for batch in batches:
             for words in words_of(lines_of(batch["text"])[0]):
-                held.append((line_tokens(words)[0] % U(FREQUENCY_BUCKETS)).astype(np.int32))
-                n += len(held[-1])
-                if n > FREQUENCY_BUCKETS:
-                    total += np.bincount(np.concatenate(held), minlength=FREQUENCY_BUCKETS)
-                    held, n = [], 0
-        if held:
-            total += np.bincount(np.concatenate(held), minlength=FREQUENCY_BUCKETS)
+                np.add.at(total, (line_tokens(words)[0] % U(FREQUENCY_BUCKETS)).astype(np.int64), np.uint32(1))
         for part in range(FREQUENCY_BUCKETS // PART):
             own = total[part * PART:(part + 1) * PART]
             found = np.flatnonzero(own)
@@ -146,6 +142,26 @@ def equal_lines(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[~same], entries[later]
 
 
+def may_match(entries: np.ndarray) -> np.ndarray:
+    """Whether a line can match another under the same token, given entries in order of token and size.
+
+    Lines have at most the shorter part before and the shorter part after a
+    shared token in common. Lines with more neighbours of similar length than
+    are looked at count as possible matches.
+    """
+    token, size, at = entries["token"], entries["size"].astype(np.int64), entries["at"]
+    found, left = np.zeros(len(entries), bool), np.arange(len(entries))
+    for by in range(1, NEIGHBOURS + 1):
+        left = left[left + by < len(entries)]
+        left = left[(token[left] == token[left + by]) & (100 * size[left] >= PERCENT * size[left + by])]
+        right = left + by
+        common = np.minimum(at[left], at[right]) + np.minimum(size[left] - at[left], size[right] - at[right])
+        match = 100 * common >= PERCENT * (size[left] + size[right] - common)
+        found[left[match]] = found[right[match]] = True
+    found[left] = found[left + NEIGHBOURS] = True
+    return found
+
+
 def packed(entries: np.ndarray) -> bytes:
     """The first bytes of all entries, then the second ones and so on: high bytes are mostly alike and compress well."""
     return np.ascontiguousarray(entries).view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
@@ -165,7 +181,7 @@ ROWS = "token long, doc_id long, line int, size int, at int, settled boolean"
 
 
 def shared_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Lines that meet another under a prefix token; ``settled`` ones equal an earlier line."""
+    """Lines that may match another under a prefix token; ``settled`` ones equal an earlier line."""
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +219,7 @@ def shared_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         packs = [unpacked(e.as_py()) for e in group["entries"]]
         done = [p for p, s in zip(packs, settled) if s]
         entries, later = equal_lines(np.concatenate([np.zeros(0, ENTRY), *(p for p, s in zip(packs, settled) if not s)]))
-        same = entries["token"][1:] == entries["token"][:-1]
-        met = np.append(same, False) | np.append(False, same) if len(entries) else np.zeros(0, bool)
-        return pa.Table.from_batches([_rows(entries[met], False), _rows(np.concatenate([later[later["at"] == 0], *done]), True)])
+        return pa.Table.from_batches([_rows(entries[may_match(entries)], False), _rows(np.concatenate([later[later["at"] == 0], *done]), True)])
 
     return (docs.select("doc_id", "text").where("doc_id is not null")
             .mapInArrow(pack, "owner int, settled boolean, entries binary").groupBy("owner").applyInArrow(meet, ROWS))
@@ -280,17 +294,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the others, told apart within the scan."""
+    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the others, told apart within the scan.
+
+    Only the ids' hashes are sent to Python, not the texts.
+    """
     members = membership(ids)
-    placed = docs.select(F.struct("*").alias("doc"), member_place(F.col("doc_id").cast("long")).alias("place"))
 
-    def part(inside: bool) -> DataFrame:
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(are_members(batch["place"], members) == inside))
-        return placed.mapInArrow(pick, placed.schema).select("doc.*")
+    def pick(place: pd.Series) -> pd.Series:
+        return pd.Series(are_members(pa.array(place), members))
 
-    return part(True), part(False)
+    inside = F.pandas_udf(pick, "boolean")(member_place(F.col("doc_id").cast("long")))
+    return docs.where(inside), docs.where(~inside)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import zlib
 
 import numpy as np
 
-from passlane.llm.line_dedup import ENTRY, packed, remove_repeated_lines, unpacked
+from passlane.llm.line_dedup import (ENTRY, NEIGHBOURS, may_match, packed, remove_repeated_lines, shared_prefixes, split_by_id,
+                                     token_frequencies, unpacked)
 
 
 def tokens(line):
@@ -66,3 +67,36 @@ def test_packed_entries_come_back_and_compress():
         entries[name] = draw.integers(0, most, len(entries))
     assert (unpacked(packed(entries)) == entries).all()
     assert len(zlib.compress(packed(entries), 1)) < 0.9 * len(zlib.compress(entries.tobytes(), 1))
+
+
+def test_lines_that_cannot_match_do_not_meet(spark):
+    """Made-up lines with a common beginning, one of them much longer."""
+    same = "a b c d e f"
+    docs = spark.createDataFrame([(1, same), (2, same + " g h i j k l m n o p")], "doc_id long, text string")
+    assert shared_prefixes(docs, token_frequencies(docs)).count() == 0
+
+
+def test_possible_matches_equal_all_pairs():
+    draw = np.random.default_rng(4)
+    for n in (0, 1, 2, 60, 3000):
+        entries = np.zeros(n, ENTRY)
+        entries["token"], entries["size"] = draw.integers(0, max(1, n // 4), n), draw.integers(1, 60, n)
+        entries["at"] = draw.integers(0, entries["size"])
+        entries = entries[np.lexsort((entries["size"], entries["token"]))]
+        assert np.bincount(entries["token"].astype(int), minlength=1).max() < NEIGHBOURS
+        at, rest = entries["at"], entries["size"] - entries["at"]
+        common = np.minimum(at[:, None], at) + np.minimum(rest[:, None], rest)
+        match = (100 * common >= 80 * (entries["size"][:, None] + entries["size"] - common)) & (
+            entries["token"][:, None] == entries["token"]) & ~np.eye(n, dtype=bool)
+        assert (may_match(entries) == match.any(1)).all()
+    many = np.zeros(5 * NEIGHBOURS, ENTRY)
+    many["size"], many["at"] = 10, np.arange(len(many)) % 2 * 9
+    assert may_match(many).all()
+
+
+def test_texts_are_told_apart_without_python_reading_them(spark):
+    docs = spark.createDataFrame([(None, "x"), *((i, f"text {i}") for i in range(50))], "doc_id long, text string")
+    inside, outside = split_by_id(docs, docs.where("doc_id < 5").select("doc_id"))
+    assert {r.doc_id for r in inside.collect()} == set(range(5))
+    assert inside.count() + outside.count() == 51
+    assert "MapInArrow" not in inside._jdf.queryExecution().toString()
