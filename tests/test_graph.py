@@ -136,6 +136,27 @@ def test_pagerank_rounds_are_not_broadcast(spark, monkeypatch):
     assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
 
 
+def test_no_table_of_players_or_passes_is_broadcast(spark, monkeypatch):
+    from passlane.operators import betweenness as module
+    from passlane.operators import pagerank as other
+
+    plans = []
+
+    def recorded(df, name="table"):
+        plans.append(df)
+        return materialize(df, name)
+
+    materialize = module.materialize
+    monkeypatch.setattr(module, "materialize", recorded)
+    monkeypatch.setattr(other, "materialize", recorded)
+    verts, edges = _graph_df(spark, [("A", "B", 1.0), ("B", "C", 1.0)], ["A", "B", "C"])
+    scored = G.attach_scores(verts, pagerank(verts, edges), betweenness(verts, edges))
+    assert {r.id: r.betweenness_score for r in scored.collect()} == {"A": 0, "B": 1, "C": 0}
+    known = verts.withColumn("team", verts["id"])
+    plans += [scored, G.merge_players(known, known)]
+    assert not any("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in plans)
+
+
 def test_grouped_scores_equal_separate_runs(spark):
     edges = [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 1.0), ("A", "C", 1.0)]
     v, e = _graph_df(spark, edges, "ABC")
