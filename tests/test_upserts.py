@@ -14,6 +14,13 @@ SILVER_DDL = "match_id string, passer string, recipient string, team string, pas
 GOLD_DDL = "match_id string, passer string, recipient string, team string, pass_count int"
 
 
+def test_stored_facts_and_batches_are_not_broadcast(spark):
+    batch = spark.createDataFrame([("1", "a", "x", "B", 5), ("1", "c", "x", "R", 1)], GOLD_DDL)
+    frames = [upserts.upsert(batch, batch, GOLD_KEY), upserts.upsert_stats(batch, batch, GOLD_KEY, ["team", "pass_count"]),
+              *keys.split_valid(batch, GOLD_KEY)]
+    assert not any("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in frames)
+
+
 def test_upsert_replaces_inserts_and_keeps(spark):
     stored = spark.createDataFrame([("1", "a", "x", "R", 2), ("1", "b", "x", "R", 1)], GOLD_DDL)
     batch = spark.createDataFrame([("1", "a", "x", "B", 5), ("1", "c", "x", "R", 1)], SILVER_DDL)
