@@ -31,7 +31,7 @@ from passlane.session import materialize
 from passlane.sources.tables import read_table
 
 SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\v\f\r"
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 # The table of the first pass has 64 million buckets and is sent in parts.
 TABLE_BITS, PART_BITS = 26, 16
 KEYS_HELD = 1 << 24
@@ -99,35 +99,37 @@ def prefixes(words: PieceWords, longest: int, table_bits: int) -> Iterator[tuple
         yield key >> U(64 - table_bits), whole
 
 
+def count_type(least: int) -> np.dtype:
+    """A type for counts up to ``least``; those above it need not be told apart."""
+    return np.dtype("<u1" if least < 256 else "<u4")
+
+
+def bucket_counts(held: list[np.ndarray], n_parts: int, least: int) -> pa.RecordBatch:
+    """Each part's buckets as bits, with the counts of those that occur repeatedly. Empties ``held``."""
+    part_size = 1 << PART_BITS
+    keys = np.concatenate(held)
+    held.clear()
+    keys.sort()
+    parts = []
+    # Part by part, so that nothing but the keys is held in full.
+    for some in np.split(keys, np.searchsorted(keys, np.arange(1, n_parts, dtype=keys.dtype) * part_size)):
+        heads = np.flatnonzero(np.append(True, some[1:] != some[:-1])[:len(some)])
+        counts = np.diff(heads, append=len(some))
+        buckets = (some[heads] % part_size).astype("<u2")
+        present = np.zeros(part_size, bool)
+        present[buckets] = True
+        repeated = counts > 1
+        parts.append((np.packbits(present).tobytes(), buckets[repeated].tobytes(),
+                      np.minimum(counts[repeated], least).astype(count_type(least)).tobytes()))
+    return pa.record_batch([pa.array(np.arange(n_parts, dtype=np.int32)),
+                            *(pa.array(column, pa.binary()) for column in zip(*parts))],
+                           ["part", "present", "buckets", "counts"])
+
+
 def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int = TABLE_BITS) -> np.ndarray:
     """A bit per bucket: whether its prefixes occur ``least`` times or more in all texts."""
     n_parts, part_size = 1 << table_bits - PART_BITS, 1 << PART_BITS
-    # Counts above the least one need not be told apart.
-    size = np.dtype("<u1" if least < 256 else "<u4")
-
-    def send(held: list[np.ndarray]) -> pa.RecordBatch:
-        """A part's buckets as bits, with the counts of those that occur repeatedly."""
-        keys = np.concatenate(held)
-        held.clear()
-        keys.sort()
-        # Fewer than 2**32 keys are held, so half the usual width numbers them.
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).astype(np.uint32)
-        counts = np.minimum(np.diff(heads, append=np.uint32(len(keys))), least).astype(size)
-        keys = keys[heads]
-        del heads
-        present = np.zeros(n_parts * part_size, bool)
-        present[keys] = True
-        bits = np.packbits(present).reshape(n_parts, -1)
-        del present
-        repeated = counts > 1
-        keys, counts = keys[repeated], counts[repeated]
-        edges = np.searchsorted(keys, np.arange(n_parts + 1, dtype=np.int64) * part_size)
-        low = (keys % part_size).astype("<u2")
-        ranges = list(zip(edges, edges[1:]))
-        return pa.record_batch({
-            "part": np.arange(n_parts, dtype=np.int32), "present": pa.array([b.tobytes() for b in bits], pa.binary()),
-            "buckets": pa.array([low[a:b].tobytes() for a, b in ranges], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in ranges], pa.binary())})
+    size = count_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -137,10 +139,10 @@ def frequent_buckets(docs: DataFrame, least: int, longest: int, table_bits: int
                     held.append(bucket[whole].astype(np.uint32))
                     n += len(held[-1])
                 if n > KEYS_HELD:
-                    yield send(held)
+                    yield bucket_counts(held, n_parts, least)
                     n = 0
         if n:
-            yield send(held)
+            yield bucket_counts(held, n_parts, least)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(part_size, np.int64))
